@@ -288,4 +288,4 @@ def processed_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "processed")
     sinks.write_processed(_valid(spark, data_dir), root)
     start, end = DAY_RANGE
-    return reports.in_folder_days(spark.read.parquet(root), start, end)
+    return reports.in_folder_days(raw_zone.read_processed(spark, root), start, end)

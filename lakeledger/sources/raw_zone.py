@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.functions import blank_line, folder_part
-from lakeledger.schema import RAW_SALE_SCHEMA, SALE_FIELDS
+from lakeledger.schema import PROCESSED_COLUMNS, RAW_SALE_SCHEMA, SALE_FIELDS
 
 CORRUPT_COLUMN = "corrupt_record"
 
@@ -306,6 +306,7 @@ def read_processed(spark: SparkSession, path: str, view: str | None = None) -> D
     With ``view`` the scan is also registered as a temporary view for SQL.
     """
     df = spark.read.parquet(path)
+    df = df.select(*[c for c in PROCESSED_COLUMNS if c in df.columns], *[c for c in df.columns if c not in PROCESSED_COLUMNS])
     if view:
         df.createOrReplaceTempView(view)
     return df
