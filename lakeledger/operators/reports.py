@@ -312,3 +312,16 @@ def dataset_profile(valid: DataFrame) -> DataFrame:
         F.countDistinct("product_name").alias("products"),
         F.countDistinct("region").alias("regions"),
     )
+
+
+def channel_sales(valid: DataFrame) -> DataFrame:
+    """Per sales channel: orders, revenue, average order value and the first sale date.
+
+    Records landed before the channel field existed carry a NULL channel and
+    form their own group.  ``valid`` must keep the ``channel`` column.
+    """
+    return (
+        valid.groupBy("channel")
+        .agg(orders("orders"), revenue("revenue"), mean_amount("avg_order_value"), F.min("sale_date").alias("first_sale_date"))
+        .orderBy(F.desc("revenue"))
+    )

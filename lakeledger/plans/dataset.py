@@ -134,6 +134,11 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_sales(_valid(spark, data_dir), 90, REPORT_DATE)
 
 
+def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("channel",))
+    return reports.channel_sales(valid_rows(enriched))
+
+
 def approx_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_weekly_sales(_valid(spark, data_dir))
 

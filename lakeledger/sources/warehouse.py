@@ -60,17 +60,50 @@ def catalog_dataset(spark: SparkSession, path: str, fmt: str, table: str, option
     """Expose files under ``path`` as a catalog table, inferring columns and day partitions.
 
     Spark infers the schema from the files and the ``year=/month=/day=``
-    folders become partition columns; partitions are then registered from
-    the folder listing, so later folders appear after another call.
+    folders become partition columns; the partitions are then registered
+    from the folder listing, and calling this again registers folders that
+    appeared since.  Give each file format its own root (a CSV copy next to
+    a JSON file would be read as JSON).
     """
     opts = {"path": path, **(options or {})}
-    if fmt == "json":
-        opts.setdefault("pathGlobFilter", "*.json")
     if fmt == "csv":
         opts.setdefault("header", "true")
         opts.setdefault("inferSchema", "true")
-        opts.setdefault("pathGlobFilter", "*.csv")
     opt_sql = ", ".join(f"'{k}' '{v}'" for k, v in opts.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} OPTIONS ({opt_sql})")
+    if spark.table(table).columns and _is_partitioned(spark, table):
+        spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(r[0] == "# Partition Information" for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect())
+
+
+def evolve_table_schema(spark: SparkSession, table: str, fmt: str, path: str | None = None) -> list[str]:
+    """Add to a catalog table every column that its files now carry; return the added names.
+
+    The files are inferred again (all of them, so a column seen only in new
+    files is found); new columns are appended with ``ALTER TABLE ... ADD
+    COLUMNS``, so rows of older files read them as NULL.  Columns that newer
+    files no longer send are kept.
+    """
+    if path is None:
+        detail = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        path = next(r[1] for r in detail if r[0] == "Location")
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "true")
+    if fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
+    inferred = reader.load(path).schema
+    existing = {f.name.lower() for f in spark.table(table).schema.fields}
+    added = [f for f in inferred.fields if f.name.lower() not in existing]
+    if added:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    if _is_partitioned(spark, table):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return [f.name for f in added]

@@ -1,0 +1,45 @@
+"""The seeded generator and catalog tables whose files gain a column (rows made up for the test)."""
+
+import json
+import os
+import tempfile
+import uuid
+
+from lakeledger.operators.enrich import enrich_sales
+from lakeledger.sources import generate, warehouse
+
+
+def test_generator_is_deterministic_and_in_domain(spark):
+    a = generate.generate_sales(spark, "2024-03-31", n=5000, seed=7, partitions=1)
+    b = generate.generate_sales(spark, "2024-03-31", n=5000, seed=7, partitions=13)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    rows = a.collect()
+    assert len({r["sale_id"] for r in rows}) == 5000
+    assert {r["product_name"] for r in rows} == set(generate.PRODUCTS)
+    assert {r["region"] for r in rows} <= set(generate.REGIONS)
+    assert min(r["sale_date"] for r in rows) == "2024-03-01" and max(r["sale_date"] for r in rows) == "2024-03-31"
+    assert all(1 <= r["quantity"] <= 9 and 50 <= r["unit_price"] <= 2000 for r in rows)
+    enriched = enrich_sales(a)
+    assert enriched.filter("not is_valid").count() == 0
+    assert enriched.filter("total_amount <> quantity * unit_price").count() == 0
+
+
+def _write_day(root, day, records):
+    folder = os.path.join(root, "year=2025", "month=07", f"day={day:02d}")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "sales_data.json"), "w") as fh:
+        for r in records:
+            fh.write(json.dumps(r) + "\n")
+
+
+def test_catalog_and_evolve(spark):
+    root = tempfile.mkdtemp(prefix="raw-")
+    _write_day(root, 1, [{"sale_id": "S1", "total_amount": 5.0}])
+    table = f"raw_{uuid.uuid4().hex[:8]}"
+    df = warehouse.catalog_dataset(spark, root, "json", table)
+    assert set(df.columns) == {"sale_id", "total_amount", "year", "month", "day"}
+    _write_day(root, 2, [{"sale_id": "S2", "total_amount": 7.0, "channel": "web"}])
+    assert warehouse.evolve_table_schema(spark, table, "json") == ["channel"]
+    rows = {r["sale_id"]: r for r in spark.table(table).collect()}
+    assert rows["S1"]["channel"] is None and rows["S2"]["channel"] == "web"
+    assert (rows["S2"]["year"], rows["S2"]["month"], rows["S2"]["day"]) == (2025, 7, 2)
