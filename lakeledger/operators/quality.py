@@ -27,6 +27,18 @@ def _long_form(df: DataFrame, name_col: str, value_col: str, items: list[tuple[s
     return wide.select(F.expr(f"stack({len(items)}, {args}) as ({name_col}, {value_col})"))
 
 
+# The checks of the data-quality report, in report order.
+DATA_QUALITY_CHECKS = [
+    "missing_sale_id",
+    "bad_amount",
+    "missing_date",
+    "duplicate_id_rows",
+    "amount_mismatch",
+    "future_date",
+    "repeated_rows",
+]
+
+
 def amount_mismatch() -> Column:
     """The amount differs from quantity x unit price, compared exactly in cents."""
     q, p, a = F.col("quantity"), F.col("unit_price"), F.col("total_amount")
@@ -78,28 +90,39 @@ def consistency_checks(valid: DataFrame, as_of: dt.date | str | None = None) ->
 def data_quality_report(typed: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Seven checks over all typed records, one row each (``check_name, issue_count``).
 
-    ``typed`` holds conformed records (any extra columns, such as the landing
-    time, take part in the repeated-row check).
+    ``typed`` holds conformed records; every column (the landing time
+    included, when present) takes part in the repeated-row check.  The
+    records are grouped once into distinct rows with their multiplicity
+    ``n``; every check is then a weighted count over that grouping, so the
+    input is scanned once and identical rows combine map-side.
     """
+    per_row = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(F.coalesce(cond, F.lit(False)), n).otherwise(F.lit(0)))
+
     row_checks = _long_form(
-        typed,
+        per_row,
         "check_name",
         "issue_count",
         [
-            ("missing_sale_id", _count_if(F.col("sale_id").isNull())),
-            ("bad_amount", _count_if(F.col("total_amount").isNull() | (F.col("total_amount") <= 0))),
-            ("missing_date", _count_if(F.col("sale_date").isNull())),
-            ("amount_mismatch", _count_if(amount_mismatch())),
-            ("future_date", _count_if(F.col("sale_date") > as_date(as_of))),
+            ("missing_sale_id", weighted(F.col("sale_id").isNull())),
+            ("bad_amount", weighted(F.col("total_amount").isNull() | (F.col("total_amount") <= 0))),
+            ("missing_date", weighted(F.col("sale_date").isNull())),
+            ("amount_mismatch", weighted(amount_mismatch())),
+            ("future_date", weighted(F.col("sale_date") > as_date(as_of))),
+            ("repeated_rows", F.sum(n - 1)),
         ],
     )
-    per_id = typed.filter(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_row.filter(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.sum("n").alias("ids"))
     duplicate_rows = _long_form(
-        per_id, "check_name", "issue_count", [("duplicate_id_rows", F.sum(F.when(F.col("n") > 1, F.col("n"))))]
+        per_id, "check_name", "issue_count", [("duplicate_id_rows", F.sum(F.when(F.col("ids") > 1, F.col("ids"))))]
     )
-    per_row = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = _long_form(per_row, "check_name", "issue_count", [("repeated_rows", F.sum(F.col("n") - 1))])
-    return row_checks.unionByName(duplicate_rows).unionByName(repeated)
+    order = F.array_position(
+        F.array(*[F.lit(c) for c in DATA_QUALITY_CHECKS]), F.col("check_name")
+    )
+    return row_checks.unionByName(duplicate_rows).orderBy(order)
 
 
 def quarantine_reasons(invalid: DataFrame) -> DataFrame:

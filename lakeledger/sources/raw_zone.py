@@ -111,12 +111,17 @@ def current_json_lines(lines: DataFrame) -> DataFrame:
     return current_deliveries(json_lines).filter(~blank_line("line"))
 
 
-def read_raw_json(lines: DataFrame) -> DataFrame:
+def read_raw_json(lines: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Raw sale records from the current JSON files of a landing-zone line table.
 
-    CSV copies are never read, so no sale is read twice.
+    CSV copies are never read, so no sale is read twice.  ``current`` may
+    pass lines already reduced to their current deliveries.
     """
-    recs = parse_json_lines(current_json_lines(lines))
+    if current is None:
+        cur = current_json_lines(lines)
+    else:
+        cur = current.filter(F.col("file_path").endswith(".json") & ~blank_line("line"))
+    recs = parse_json_lines(cur)
     return recs.select(*SALE_FIELDS, "channel", CORRUPT_COLUMN, "source_path")
 
 
@@ -140,15 +145,19 @@ def _csv_fields(text: Column) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_FIELDS)])
 
 
-def read_raw_csv(lines: DataFrame) -> DataFrame:
+def read_raw_csv(lines: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Raw sale records from the current CSV copies of a landing-zone line table.
 
     Each file's first line is its header (a leading byte-order mark is
     ignored); fields are matched to columns by header name, so files with and
     without the later ``channel`` column read alike.  Values that do not fit
-    a column's type become NULL.
+    a column's type become NULL.  ``current`` may pass lines already
+    reduced to their current deliveries.
     """
-    csv_lines = current_deliveries(lines.filter(F.col("file_path").endswith(".csv")))
+    if current is None:
+        csv_lines = current_deliveries(lines.filter(F.col("file_path").endswith(".csv")))
+    else:
+        csv_lines = current.filter(F.col("file_path").endswith(".csv"))
     header = _csv_fields(F.regexp_replace(F.col("first_line"), "^\ufeff", ""))
     data = csv_lines.filter((F.col("line_no") > 1) & ~blank_line("line")).select(
         "file_path", header.alias("header"), _csv_fields(F.col("line")).alias("fields")
@@ -245,8 +254,9 @@ def json_csv_reconciliation(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(name))
         )
 
-    js = side(read_raw_json(lines), "n_json")
-    cs = side(read_raw_csv(lines), "n_csv").drop("bad")
+    current = current_deliveries(lines)
+    js = side(read_raw_json(lines, current), "n_json")
+    cs = side(read_raw_csv(lines, current), "n_csv").drop("bad")
     # A malformed JSON line never matches a CSV record.
     js_ok = js.filter(F.col("bad").isNull()).drop("bad")
     js_bad = js.filter(F.col("bad").isNotNull()).drop("bad")

@@ -85,9 +85,17 @@ def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partitio
 
 
 def _days_filter(days: list[tuple[int, int, int]]) -> Column:
-    """A disjunction on the partition columns, which Spark applies as a partition filter."""
+    """A filter on the partition columns selecting the given day folders.
+
+    Days are grouped by month, so the expression grows with the months a
+    batch touches; Spark applies it as a partition filter.
+    """
+    by_month: dict[tuple[int, int], list[int]] = {}
+    for y, m, d in days:
+        by_month.setdefault((y, m), []).append(d)
     terms = [
-        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in days
+        (F.col("year") == y) & (F.col("month") == m) & F.col("day").isin(sorted(ds))
+        for (y, m), ds in sorted(by_month.items())
     ]
     return reduce(lambda a, b: a | b, terms)
 
