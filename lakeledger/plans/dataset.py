@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeledger.operators import customers, quality, reports, storage
 from lakeledger.operators.enrich import conform_types, deduplicate_sales as dedupe, enrich_sales, invalid_rows, valid_rows
 from lakeledger.plans import pipeline
+from lakeledger.schema import PROCESSED_COLUMNS
 from lakeledger.session import new_work_dir, read_table
 from lakeledger.sources import raw_zone, sinks, warehouse
 
@@ -286,7 +287,7 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_fact_table(spark, name, location=f"{root}/{name}")
     rejected = warehouse.load_fact_table(_valid(spark, data_dir), name)
     rejected.write.mode("overwrite").parquet(f"{root}/rejected_rows")
-    return spark.table(name)
+    return spark.table(name).select(*[c for c in PROCESSED_COLUMNS if c != "is_valid"])
 
 
 def processed_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
