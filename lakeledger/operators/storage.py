@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators.reports import KB_PER_ROW, as_date
@@ -26,6 +26,38 @@ DEFAULT_POLICY: dict[str, dict[str, int]] = {
 TIB = 2**40
 
 
+def inventory_from_files(spark: SparkSession, root: str, zone: str, glob: str = "*") -> DataFrame:
+    """An object inventory of the files under ``root``, from a metadata-only ``binaryFile`` scan.
+
+    Only path, length and modification time are selected, so file contents
+    are never read.  Plain file systems keep no versions: every file is the
+    latest version and none is a delete marker.  ``object_key`` is the path
+    relative to ``root``.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    prefix = root.rstrip("/") + "/"
+    key = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    plain_prefix = F.regexp_replace(F.lit(prefix), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return files.select(
+        F.when(F.startswith(key, plain_prefix), F.substring(key, len(prefix) + 1, 1 << 30))
+        .otherwise(key)
+        .alias("object_key"),
+        F.lit(zone).alias("zone"),
+        F.lit(None).cast("string").alias("version_id"),
+        F.lit(True).alias("is_latest"),
+        F.lit(False).alias("is_delete_marker"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp").alias("last_modified"),
+        F.lit(None).cast("string").alias("e_tag"),
+    )
+
+
 def distinct_versions(inventory: DataFrame) -> DataFrame:
     """Drop exact repeats from overlapping listings: one row per (zone, key, version)."""
     return inventory.dropDuplicates(["zone", "object_key", "version_id"])

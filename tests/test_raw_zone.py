@@ -102,3 +102,24 @@ def test_json_csv_reconciliation(lines):
     # S1 and S2 match; S4 differs between the copies and the truncated JSON line has no partner.
     assert got["sales_data_aa"] == (4, 3, 2, 2, 1)
     assert got["sales_data_bb"] == (0, 1, 0, 0, 1)
+
+
+def test_file_readers_keep_formats_apart(spark):
+    import os
+    import tempfile
+
+    from lakeledger.sources.raw_zone import JSON_LINE_SCHEMA, read_raw_csv_files, read_raw_json_files
+
+    root = tempfile.mkdtemp(prefix="raw-")
+    folder = os.path.join(root, "year=2025", "month=07", "day=01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sales_data_aa.json"), "w") as fh:
+        fh.write(J1 + "\n" + J2 + "\n")
+    with open(os.path.join(folder, "sales_data_aa.csv"), "w") as fh:
+        fh.write(HEADER + "\n" + C1 + "\n" + C2 + "\n")
+    js = read_raw_json_files(spark, root, schema=JSON_LINE_SCHEMA)
+    assert sorted(r["sale_id"] for r in js.collect()) == ["S1", "S2"]
+    assert [r for r in js.collect() if r["corrupt_record"] is not None] == []
+    assert {r["day"] for r in js.collect()} == {1}
+    cs = read_raw_csv_files(spark, root)
+    assert sorted(r["sale_id"] for r in cs.collect()) == ["S1", "S2"]

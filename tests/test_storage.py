@@ -66,3 +66,21 @@ def test_version_bytes(inventory):
     raw = {r["zone"]: r for r in storage.version_bytes_by_zone(inventory).collect()}["raw"]
     assert (raw["current_objects"], raw["current_bytes"]) == (7, 7000)
     assert (raw["noncurrent_versions"], raw["noncurrent_bytes"], raw["delete_markers"]) == (1, 500, 1)
+
+
+def test_inventory_from_files(spark):
+    import os
+    import tempfile
+    import time
+
+    root = tempfile.mkdtemp(prefix="zone-")
+    os.makedirs(os.path.join(root, "a", "b"))
+    for name, size, age in (("a/old.bin", 10, 40), ("a/b/new.bin", 25, 2)):
+        path = os.path.join(root, name)
+        with open(path, "wb") as fh:
+            fh.write(b"x" * size)
+        stamp = time.mktime(dt.datetime.combine(AS_OF - dt.timedelta(days=age), dt.time(12)).timetuple())
+        os.utime(path, (stamp, stamp))
+    inv = storage.inventory_from_files(spark, root, "raw")
+    got = {r["object_key"]: (r["age_days"], r["storage_class"], r["size_bytes"]) for r in storage.assign_storage_tier(inv, AS_OF).collect()}
+    assert got == {"a/old.bin": (40, "STANDARD_IA", 10), "a/b/new.bin": (2, "STANDARD", 25)}
