@@ -38,8 +38,10 @@ CSV_OPTIONS = {
     "nullValue": "",
     "mode": "PERMISSIVE",
 }
-# Widest CSV line the line parser maps by header name.
-MAX_CSV_FIELDS = 64
+# Widest CSV line the line parser maps by header name: the thirteen sale
+# fields, the later channel column and room for a few unknown extras.  The
+# parser's cost grows with this width.
+MAX_CSV_FIELDS = 24
 _CSV_TEXT_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
 
 OUTPUT_SALE_TYPES = {f.name: f.dataType.simpleString() for f in RAW_SALE_SCHEMA.fields}
