@@ -325,3 +325,48 @@ def channel_sales(valid: DataFrame) -> DataFrame:
         .agg(orders("orders"), revenue("revenue"), mean_amount("avg_order_value"), F.min("sale_date").alias("first_sale_date"))
         .orderBy(F.desc("revenue"))
     )
+
+
+def late_revenue_restatement(valid: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per year/month folder: revenue as reported at month close versus after late records arrived.
+
+    A month closes ``grace_days`` after its last day; rows landed (UTC date
+    of ``landed_at``) by then make the first report, later ones restate it.
+    ``valid`` must keep ``landed_at``.  ``restatement_pct`` is the restated
+    revenue as a share of the first report, NULL when nothing was reported.
+    """
+    month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    close = F.date_add(F.last_day(month_start), grace_days)
+    on_time = F.to_date("landed_at") <= close
+    amount = F.col("total_amount")
+    monthly = valid.groupBy("year", "month").agg(
+        F.count_if(on_time).alias("reported_records"),
+        F.coalesce(F.sum(F.when(on_time, amount)), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("reported_revenue"),
+        F.count_if(~on_time).alias("late_records"),
+        revenue("final_revenue"),
+    )
+    restated = (F.col("final_revenue") - F.col("reported_revenue")).cast("decimal(22,2)")
+    return (
+        monthly.withColumn("restated_revenue", restated)
+        .withColumn(
+            "restatement_pct",
+            F.try_divide(F.col("restated_revenue").cast("double"), F.col("reported_revenue").cast("double")) * F.lit(100.0),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def current_daily_revenue(latest: DataFrame) -> DataFrame:
+    """Daily orders and revenue over the current version of each sale.
+
+    ``latest`` holds one row per sale id (see ``deduplicate_sales``), so a
+    re-delivered correction replaces the earlier amount instead of adding
+    to it.  Sales without a positive amount are left out; NULL dates form
+    their own day.
+    """
+    return (
+        latest.filter(F.col("total_amount") > 0)
+        .groupBy("sale_date")
+        .agg(orders("orders"), revenue("revenue"), mean_amount("avg_order_value"))
+        .orderBy(F.desc_nulls_last("sale_date"))
+    )

@@ -140,6 +140,15 @@ def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_sales(valid_rows(enriched))
 
 
+def late_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("landed_at",))
+    return reports.late_revenue_restatement(valid_rows(enriched))
+
+
+def current_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.current_daily_revenue(dedupe(read_table(spark, data_dir, "sale_records")))
+
+
 def approx_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_weekly_sales(_valid(spark, data_dir))
 
