@@ -25,10 +25,9 @@ STANDARD_FROM = 500
 
 
 def _as_timestamp(run_ts: dt.datetime | str | None) -> Column:
+    """A timestamp literal for the run, or the query's current time when None."""
     if run_ts is None:
         return F.current_timestamp()
-    if isinstance(run_ts, str):
-        return F.lit(run_ts).cast("timestamp")
     return F.lit(run_ts).cast("timestamp")
 
 
