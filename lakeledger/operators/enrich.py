@@ -130,6 +130,22 @@ def valid_rows(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_valid"))
 
 
+def valid_sales(
+    records: DataFrame, run_ts: dt.datetime | str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Enrich and keep only the valid sales, filtering as early as the scan allows.
+
+    A valid sale has an id and an amount above zero, so the raw records are
+    first filtered on ``sale_id IS NOT NULL AND total_amount > 0``.  Every
+    valid row passes that test, so the result equals
+    ``valid_rows(enrich_sales(records))``, but the test is a plain column
+    predicate that the Parquet scan applies (``PushedFilters``) and that
+    skips row groups whose statistics rule it out.
+    """
+    candidates = records.filter(F.col("sale_id").isNotNull() & (F.col("total_amount") > 0))
+    return valid_rows(enrich_sales(candidates, run_ts, keep=keep))
+
+
 def invalid_rows(enriched: DataFrame) -> DataFrame:
     """Exactly the rows ``valid_rows`` drops: those sent to quarantine."""
     return enriched.filter(~F.col("is_valid"))

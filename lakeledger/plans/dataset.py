@@ -19,7 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import customers, quality, reports, storage
-from lakeledger.operators.enrich import conform_types, deduplicate_sales as dedupe, enrich_sales, invalid_rows, valid_rows
+from lakeledger.operators.enrich import conform_types, enrich_sales, invalid_rows
+from lakeledger.operators.enrich import deduplicate_sales as dedupe
+from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
 from lakeledger.schema import PROCESSED_COLUMNS
 from lakeledger.session import new_work_dir, read_table
@@ -38,7 +40,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_rows(_enriched(spark, data_dir))
+    return valid_only(read_table(spark, data_dir, "sale_records"), RUN_TS)
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +138,12 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("channel",))
-    return reports.channel_sales(valid_rows(enriched))
+    return reports.channel_sales(valid_only(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("channel",)))
 
 
 def late_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("landed_at",))
-    return reports.late_revenue_restatement(valid_rows(enriched))
+    valid = valid_only(read_table(spark, data_dir, "sale_records"), RUN_TS, keep=("landed_at",))
+    return reports.late_revenue_restatement(valid)
 
 
 def current_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

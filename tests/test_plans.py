@@ -14,17 +14,14 @@ from lakeledger.sources import raw_zone, sinks
 from fixtures import edge_records
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+WRITE_JOBS = {"run_sales_etl", "write_summaries", "land_raw_files", "load_fact_table", "processed_day_range"}
 PLAIN_QUERIES = [
     name
-    for name in dir(dataset)
-    if not name.startswith("_")
-    and callable(getattr(dataset, name))
-    and name
-    not in {
-        "run_sales_etl", "write_summaries", "land_raw_files", "load_fact_table", "processed_day_range",
-        "read_table", "new_work_dir", "conform_types", "dedupe", "enrich_sales", "invalid_rows", "valid_rows",
-        "DataFrame", "SparkSession",
-    }
+    for name, fn in vars(dataset).items()
+    if callable(fn)
+    and getattr(fn, "__module__", None) == dataset.__name__
+    and not name.startswith("_")
+    and name not in WRITE_JOBS
 ]
 
 
@@ -67,3 +64,9 @@ def test_no_python_or_cartesian_nodes(spark, sf0001, name):
     plan = plan_of(getattr(dataset, name)(spark, sf0001))
     for node in FORBIDDEN:
         assert node not in plan, (name, node)
+
+
+def test_valid_sales_filter_reaches_the_scan(spark, sf0001):
+    plan = plan_of(dataset.regional_sales(spark, sf0001))
+    pushed = plan.split("PushedFilters: ")[1].splitlines()[0]
+    assert "IsNotNull(sale_id)" in pushed and "GreaterThan(total_amount,0.0)" in pushed
