@@ -67,3 +67,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     result.show(truncate=False)
     return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
