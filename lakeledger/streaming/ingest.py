@@ -41,8 +41,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeledger.functions import blank_line
 from lakeledger.operators.enrich import enrich_sales, invalid_rows, valid_rows
 from lakeledger.operators.reports import daily_summary
-from lakeledger.schema import PARTITION_COLUMNS, PROCESSED_COLUMNS, RAW_LINE_SCHEMA
-from lakeledger.sources.raw_zone import CORRUPT_COLUMN, parse_json_lines
+from lakeledger.schema import PARTITION_COLUMNS, PROCESSED_COLUMNS, RAW_LINE_SCHEMA, SALE_FIELDS
+from lakeledger.sources.raw_zone import CORRUPT_COLUMN, JSON_LINE_SCHEMA, JSON_OPTIONS, parse_json_lines
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -161,10 +161,19 @@ class SalesBatchWriter:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_ts = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = self.accepted_lines(batch, batch_id)
-        records = parse_json_lines(accepted)
+        try:
+            self.write_records(parse_json_lines(self.accepted_lines(batch, batch_id)), batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_records(self, records: DataFrame, batch_id: int) -> None:
+        """Enrich one batch of raw records and write every output for ``batch_id``.
+
+        ``records`` carries the raw sale fields, ``corrupt_record`` and
+        ``landed_at``.
+        """
+        run_ts = dt.datetime.now(dt.timezone.utc)
         enriched = (
             enrich_sales(records, run_ts, keep=(CORRUPT_COLUMN, "landed_at"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -187,7 +196,6 @@ class SalesBatchWriter:
                 self.refresh_daily_summary(valid)
         finally:
             enriched.unpersist()
-            batch.unpersist()
 
     def refresh_daily_summary(self, batch_valid: DataFrame) -> None:
         """Recompute and rewrite the summary rows of the day folders this batch touched."""
@@ -199,6 +207,61 @@ class SalesBatchWriter:
         _overwrite_partitions(daily_summary(days), self.summary_path, PARTITION_COLUMNS)
 
 
+class FileBatchWriter(SalesBatchWriter):
+    """The ``foreachBatch`` handler for a stream of records parsed from landed JSON files.
+
+    Spark's file source hands each new path over once, so no delivery
+    registry is needed: a later rewrite of the same path is not read again.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.write_records(batch, batch_id)
+
+
+def read_json_file_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw records from JSON Lines files landing under ``raw_root``'s day folders.
+
+    Only ``*.json`` files are read, with a declared schema; a malformed line
+    keeps its text in ``corrupt_record``.  ``landed_at`` is the file's
+    modification time and ``source_path`` its path.
+    """
+    schema = T.StructType(
+        [*JSON_LINE_SCHEMA.fields, *[T.StructField(c, T.IntegerType()) for c in PARTITION_COLUMNS]]
+    )
+    reader = spark.readStream.schema(schema).options(**JSON_OPTIONS).option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.json(raw_root)
+    return raw.select(
+        *[F.col(c).try_cast("double").alias(c) if c == "total_amount" else F.col(c) for c in SALE_FIELDS],
+        F.col(CORRUPT_COLUMN),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_path").alias("source_path"),
+    )
+
+
+def ingest_files(
+    records: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    keep_daily_summary: bool = False,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start incremental ingestion of a record stream from ``read_json_file_stream``.
+
+    Outputs, replay safety and triggers are as for ``ingest_incremental``.
+    """
+    writer = FileBatchWriter(out_root, keep_daily_summary)
+    writer.prepare(records.sparkSession)
+    stream = records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    if processing_time:
+        stream = stream.trigger(processingTime=processing_time)
+    elif available_now:
+        stream = stream.trigger(availableNow=True)
+    return stream.start()
+
+
 def ingest_incremental(
     lines: DataFrame,
     out_root: str,

@@ -71,3 +71,38 @@ def test_replayed_batch_adds_nothing(spark):
     assert ingest.read_ingested(spark, out).count() == 1
     assert ingest.read_quarantined(spark, out).count() == 1
     assert ingest.read_landing_day_counts(spark, out).select(F.sum("raw_records")).first()[0] == 2
+
+
+def test_file_stream_reads_each_path_once(spark):
+    import os
+    import time
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    raw, out, cp = f"{root}/raw", f"{root}/out", f"{root}/cp"
+    day1 = os.path.join(raw, "year=2025", "month=07", "day=01")
+    os.makedirs(day1)
+
+    def land(path, lines):
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    land(os.path.join(day1, "a.json"), [_json("A", 10.0), '{"sale_id":"B"', _json("C", 0.0)])
+    with open(os.path.join(day1, "a.csv"), "w") as fh:
+        fh.write("sale_id\nA\n")
+
+    def run():
+        stream = ingest.read_json_file_stream(spark, raw, max_files_per_trigger=1)
+        ingest.ingest_files(stream, out, cp, keep_daily_summary=True).awaitTermination()
+
+    run()
+    time.sleep(1.1)
+    # A rewrite of a.json is not read again; a new file is.
+    land(os.path.join(day1, "a.json"), [_json("A", 99.0)])
+    day2 = os.path.join(raw, "year=2025", "month=07", "day=02")
+    os.makedirs(day2)
+    land(os.path.join(day2, "b.json"), [_json("D", 5.0, 2)])
+    run()
+    got = {r["sale_id"]: (float(r["total_amount"]), r["day"]) for r in ingest.read_ingested(spark, out).collect()}
+    assert got == {"A": (10.0, 1), "D": (5.0, 2)}
+    assert ingest.read_quarantined(spark, out).count() == 2
+    assert ingest.read_daily_summary(spark, out).count() == 2
