@@ -8,6 +8,7 @@ from lakeledger.functions.columns import (
     iso_local_timestamp,
     money,
     strict_date,
+    utc_date,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "iso_local_timestamp",
     "money",
     "strict_date",
+    "utc_date",
 ]

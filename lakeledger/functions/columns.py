@@ -56,3 +56,12 @@ def folder_date(year: Column | str, month: Column | str, day: Column | str) -> C
 def blank_line(c: Column | str) -> Column:
     """True for an empty or whitespace-only text line."""
     return F.coalesce(_col(c).rlike(r"^\s*$"), F.lit(True))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.functions import folder_date
+from lakeledger.functions import folder_date, utc_date
 from lakeledger.operators.reports import as_date
 
 
@@ -141,7 +141,7 @@ def quarantine_reasons(invalid: DataFrame) -> DataFrame:
 
 def late_arrival_summary(records: DataFrame) -> DataFrame:
     """Per UTC landing day: records, records more than a day late, worst delay, oldest sale day."""
-    landed = F.to_date("landed_at")
+    landed = utc_date("landed_at")
     folder = folder_date("year", "month", "day")
     delay = F.datediff(landed, folder)
     return (

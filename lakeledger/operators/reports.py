@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.functions import folder_date
+from lakeledger.functions import folder_date, utc_date
 
 # Rough on-disk size of one processed row, used by the storage estimate.
 KB_PER_ROW = 100
@@ -337,7 +337,7 @@ def late_revenue_restatement(valid: DataFrame, grace_days: int = 1) -> DataFrame
     """
     month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     close = F.date_add(F.last_day(month_start), grace_days)
-    on_time = F.to_date("landed_at") <= close
+    on_time = utc_date("landed_at") <= close
     amount = F.col("total_amount")
     monthly = valid.groupBy("year", "month").agg(
         F.count_if(on_time).alias("reported_records"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.functions import utc_date
 from lakeledger.operators.reports import KB_PER_ROW, as_date
 
 # Lifecycle policy: per zone, the age in days from which each storage class
@@ -74,7 +75,7 @@ def assign_storage_tier(
 ) -> DataFrame:
     """Label each current object with its age in days and its lifecycle storage class."""
     policy = DEFAULT_POLICY if policy is None else policy
-    age = F.datediff(as_date(as_of), F.to_date("last_modified"))
+    age = F.datediff(as_date(as_of), utc_date("last_modified"))
     klass = None
     rules = sorted(
         ((zone, cls, days) for zone, classes in policy.items() for cls, days in classes.items()),

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeledger.functions import blank_line
+from lakeledger.functions import blank_line, utc_date
 from lakeledger.operators.enrich import enrich_sales, invalid_rows, valid_rows
 from lakeledger.operators.reports import daily_summary
 from lakeledger.schema import PARTITION_COLUMNS, PROCESSED_COLUMNS, RAW_LINE_SCHEMA, SALE_FIELDS
@@ -184,7 +184,7 @@ class SalesBatchWriter:
             _overwrite_partitions(valid, self.processed_path, [*PARTITION_COLUMNS, "batch_id"])
             invalid = invalid_rows(enriched).select(*PROCESSED_COLUMNS, CORRUPT_COLUMN, "batch_id")
             _overwrite_partitions(invalid, self.quarantine_path, [*PARTITION_COLUMNS, "batch_id"])
-            counts = enriched.groupBy(F.to_date("landed_at").alias("landed_date")).agg(
+            counts = enriched.groupBy(utc_date("landed_at").alias("landed_date")).agg(
                 F.count(F.lit(1)).alias("raw_records"),
                 F.count_if(F.col("is_valid")).alias("valid_records"),
                 F.count_if(~F.col("is_valid")).alias("invalid_records"),
