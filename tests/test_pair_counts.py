@@ -35,3 +35,15 @@ def test_pair_counts_match_self_join(spark, partitions):
             spark.conf.set(k, v)
     assert got == brute_force(valid)
     assert sum(got.values()) > 1_000_000
+
+
+def test_explicit_block_count(spark):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    valid = valid_rows(enrich_sales(read_table(spark, odd, "sale_records"), None)).cache()
+    got = {(r[0], r[1]): r[2] for r in ordered_pair_counts(valid, blocks=97).collect()}
+    want = {}
+    for (c, p1, p2), n in brute_force(valid).items():
+        want[(p1, p2)] = want.get((p1, p2), 0) + n
+    assert got == want
