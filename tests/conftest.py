@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 import time
 from pathlib import Path
 
@@ -21,7 +22,11 @@ def spark():
     session = build_session(
         "local[8]",
         app_name="lakeledger-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakeledger-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
