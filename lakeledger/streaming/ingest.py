@@ -11,7 +11,8 @@ Every micro-batch is handled by ``foreachBatch``:
 
 * the first lines of the batch are appended to a delivery registry, which
   holds one row per delivery ever seen and tells each path's first
-  delivery window;
+  delivery window; it is partitioned by a hash bucket of the path, so a
+  batch reads only the registry rows that can concern its own paths;
 * the batch's accepted lines are parsed, validated and enriched;
 * valid rows go to the processed output, invalid rows (malformed lines with
   their text) to the quarantine, and per-landing-day counts to their table.
@@ -48,9 +49,13 @@ REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
         T.StructField("delivery_start", T.TimestampType()),
+        T.StructField("path_bucket", T.IntegerType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
+# The delivery registry is partitioned by a hash bucket of the path, so a
+# micro-batch reads only the buckets of the paths it carries.
+REGISTRY_BUCKETS = 256
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("landed_date", T.DateType()),
@@ -100,6 +105,10 @@ def _days_filter(days: list[tuple[int, int, int]]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
+def _bucket_of(path: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(path)), F.lit(REGISTRY_BUCKETS)).cast("int")
+
+
 class SalesBatchWriter:
     """The ``foreachBatch`` handler that writes one micro-batch of lines."""
 
@@ -128,18 +137,33 @@ class SalesBatchWriter:
         return f"{self.out_root}/daily_summary"
 
     def prepare(self, spark: SparkSession) -> None:
-        _ensure_table(spark, self.registry_path, REGISTRY_SCHEMA, ["batch_id"])
+        _ensure_table(spark, self.registry_path, REGISTRY_SCHEMA, ["path_bucket", "batch_id"])
         _ensure_table(spark, self.counts_path, COUNT_SCHEMA, ["batch_id"])
 
     def accepted_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's JSON lines that belong to their path's first delivery."""
+        """The batch's JSON lines that belong to their path's first delivery.
+
+        The batch's first lines are added to the registry under its batch id;
+        then the registry rows of the batch's paths give each path's first
+        delivery window.  Only the hash buckets of those paths are read.
+        """
         spark = batch.sparkSession
-        lines = batch.filter(F.col("file_path").endswith(".json"))
+        lines = batch.filter(F.col("file_path").endswith(".json")).withColumn("path_bucket", _bucket_of("file_path"))
         starts = lines.filter(F.col("line_no") == 1).select(
-            "file_path", F.col("landed_at").alias("delivery_start"), F.lit(batch_id).cast("long").alias("batch_id")
+            "file_path",
+            F.col("landed_at").alias("delivery_start"),
+            "path_bucket",
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        _overwrite_partitions(starts, self.registry_path, ["path_bucket", "batch_id"])
+        buckets = [r[0] for r in lines.select("path_bucket").distinct().collect()]
+        if not buckets:
+            return lines.limit(0).select("file_path", "line_no", "line", "landed_at")
+        known = (
+            spark.read.schema(REGISTRY_SCHEMA)
+            .parquet(self.registry_path)
+            .filter((F.col("batch_id") <= batch_id) & F.col("path_bucket").isin(buckets))
         )
-        _overwrite_partitions(starts, self.registry_path, ["batch_id"])
-        known = spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path).filter(F.col("batch_id") <= batch_id)
         windows = (
             known.join(lines.select("file_path").distinct(), "file_path", "left_semi")
             .groupBy("file_path")
