@@ -370,3 +370,36 @@ def current_daily_revenue(latest: DataFrame) -> DataFrame:
         .agg(orders("orders"), revenue("revenue"), mean_amount("avg_order_value"))
         .orderBy(F.desc_nulls_last("sale_date"))
     )
+
+
+def duplicate_revenue_impact(valid: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per year/month folder: revenue as the reports count it versus over current versions only.
+
+    ``valid`` holds every valid row (repeats and superseded versions
+    included); ``latest`` holds one current version per sale id (see
+    ``deduplicate_sales``), of which those with a positive amount count.
+    The difference is what repeated deliveries and superseded versions add.
+    Both sides aggregate to one row per month before the full outer join.
+    """
+    counted = valid.groupBy("year", "month").agg(orders("valid_records"), revenue("valid_revenue"))
+    current = (
+        latest.filter(F.col("total_amount") > 0)
+        .groupBy("year", "month")
+        .agg(orders("current_records"), revenue("current_revenue"))
+    )
+    zero = F.lit(0).cast("decimal(22,2)")
+    joined = counted.join(current, ["year", "month"], "full_outer")
+    valid_records = F.coalesce("valid_records", F.lit(0)).cast("bigint")
+    current_records = F.coalesce("current_records", F.lit(0)).cast("bigint")
+    valid_revenue = F.coalesce("valid_revenue", zero)
+    current_revenue = F.coalesce("current_revenue", zero)
+    return joined.select(
+        "year",
+        "month",
+        valid_records.alias("valid_records"),
+        valid_revenue.alias("valid_revenue"),
+        current_records.alias("current_records"),
+        current_revenue.alias("current_revenue"),
+        (valid_records - current_records).alias("duplicate_records"),
+        (valid_revenue - current_revenue).cast("decimal(22,2)").alias("duplicate_revenue"),
+    ).orderBy("year", "month")

@@ -150,6 +150,11 @@ def current_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current_daily_revenue(dedupe(read_table(spark, data_dir, "sale_records")))
 
 
+def duplicate_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "sale_records")
+    return reports.duplicate_revenue_impact(valid_only(records, RUN_TS), dedupe(records))
+
+
 def approx_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_weekly_sales(_valid(spark, data_dir))
 
