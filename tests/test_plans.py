@@ -70,3 +70,15 @@ def test_valid_sales_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(dataset.regional_sales(spark, sf0001))
     pushed = plan.split("PushedFilters: ")[1].splitlines()[0]
     assert "IsNotNull(sale_id)" in pushed and "GreaterThan(total_amount,0.0)" in pushed
+
+
+def test_trailing_days_folder_bound_prunes_and_keeps_rows(spark):
+    root = tempfile.mkdtemp(prefix="proc-")
+    sinks.write_processed(valid_rows(enrich_sales(edge_records(spark))), root)
+    processed = raw_zone.read_processed(spark, root)
+    plain = reports.trailing_days(processed, 30, "2024-03-31")
+    pruned = reports.trailing_days(processed, 30, "2024-03-31", prune_folders=True)
+    assert sorted(r["sale_id"] for r in pruned.collect()) == sorted(r["sale_id"] for r in plain.collect())
+    plan = plan_of(pruned)
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in partition_filters and "month" in partition_filters
