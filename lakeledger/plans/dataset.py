@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import customers, quality, reports, storage
-from lakeledger.operators.enrich import conform_types, enrich_sales, invalid_rows
+from lakeledger.operators import enrich as enrichment
+from lakeledger.operators.enrich import conform_types, invalid_rows
 from lakeledger.operators.enrich import deduplicate_sales as dedupe
 from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
@@ -36,7 +37,7 @@ DAY_RANGE = (dt.date(2025, 11, 1), dt.date(2025, 11, 30))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS)
+    return enrichment.enrich_sales(read_table(spark, data_dir, "sale_records"), RUN_TS)
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Enrichment and validation.
-def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir)
 
 

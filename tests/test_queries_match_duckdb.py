@@ -7,10 +7,9 @@ from lakeledger.plans import dataset, duckdb_sql
 from compare import assert_same_rows
 
 NAMES = duckdb_sql.query_names()
-FUNCTIONS = {"enrich_sales": dataset.enrich}
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_duckdb(spark, sf001, name):
-    fn = FUNCTIONS.get(name) or getattr(dataset, name)
+    fn = getattr(dataset, name)
     assert_same_rows(fn(spark, sf001), sf001, duckdb_sql.statement(name))
