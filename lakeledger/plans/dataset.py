@@ -205,6 +205,10 @@ def frequent_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.frequent_customer_sales(_valid(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(_valid(spark, data_dir))
+
+
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cross_sell_pairs(_valid(spark, data_dir))
 
