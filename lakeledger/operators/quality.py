@@ -155,3 +155,22 @@ def late_arrival_summary(records: DataFrame) -> DataFrame:
         )
         .orderBy("landed_date")
     )
+
+
+def refund_summary(typed: DataFrame) -> DataFrame:
+    """Refunds per product and year/month folder: count, value and distinct customers.
+
+    A refund is a record with a negative amount.  Validation sends such
+    records to quarantine; this report keeps them visible.  ``refund_value``
+    is the refunded money as a positive amount.
+    """
+    refunds = typed.filter(F.col("total_amount") < 0)
+    return (
+        refunds.groupBy("year", "month", "product_name")
+        .agg(
+            F.count(F.lit(1)).alias("refunds"),
+            (-F.sum("total_amount")).cast("decimal(22,2)").alias("refund_value"),
+            F.countDistinct("customer_id").alias("refund_customers"),
+        )
+        .orderBy("year", "month", F.desc("refund_value"))
+    )

@@ -235,6 +235,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(conform_types(records, keep=("channel", "landed_at")), REPORT_DATE)
 
 
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.refund_summary(_typed(spark, data_dir))
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_reasons(invalid_rows(_enriched(spark, data_dir)))
 
