@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.graph import connected_components, local_components
-from lakeledger.llm.tables import hash_bucket, keep_documents, staged
+from lakeledger.llm.tables import broadcast_if_small, hash_bucket, keep_documents, staged
 from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
 
 #: Minimum hashes in a chunk, bits kept of each, and the chance to miss a pair just at the threshold.
@@ -157,6 +157,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = staged(named.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")), "classes")
     keyed = classes.select("rep", F.explode("keys").alias("key"))
     meeting = keyed.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).filter("least < most")
+    meeting = broadcast_if_small(staged(meeting.select("key", "least"), "meeting-keys"))
     families = staged(
         connected_components(keyed.join(meeting, "key").filter("rep <> least").select(F.col("rep").alias("a"), F.col("least").alias("b"))),
         "families",
@@ -164,6 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sizes = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     tasks = families.count() // BLOCK + 1
     member = families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(sizes, "family")
+    member = broadcast_if_small(staged(member, "family-members"))
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(member, "rep").select("text", "rep", "family", "blocks")
     sets = texts.mapInArrow(_with_sets(words), "rep long, family long, blocks long, shingles binary")
     # Each two blocks of a family meet in one task; families of one block share tasks.

@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import exact_dedup, mixing, near_dedup
+from lakeledger.llm import exact_dedup, mixing, near_dedup, pieces, quality, url_filter
 from lakeledger.session import read_table
 
+#: Urls that are judged by name, whatever the host list says.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+#: A host is on the block list if a part of its name is one of these words.
+BLOCKED_NAME_PARTS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules and by a list of the corpus's hosts with telling names."""
+    named = F.arrays_overlap(F.split("key", "[.-]"), F.array(*[F.lit(w) for w in BLOCKED_NAME_PARTS]))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), named, URL_RULES)
+
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources with weights 1, 2 and 3 takes."""
@@ -22,3 +38,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 85 hundredths of their three-word shingles, as components."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from three quarters of the labels; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.CUT_SCORE).cast("int"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_documents(docs, pieces.PieceModel.load()).drop("text")

@@ -18,6 +18,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A staged table of a few numbers per row, sent to every executor if it has no more than ``most_rows`` rows.
+
+    A larger one is joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def keep_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``; an id that fills several rows keeps one of them.
 
