@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import exact_dedup, mixing, near_dedup, pieces, quality, url_filter
+from lakeledger.llm import exact_dedup, mixing, near_dedup, pieces, quality, url_filter, vectors
 from lakeledger.session import read_table
 
 #: Urls that are judged by name, whatever the host list says.
@@ -53,3 +53,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.encode_documents(docs, pieces.PieceModel.load()).drop("text")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, as link counts and components."""
+    return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
