@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import exact_dedup, mixing, near_dedup, pieces, quality, url_filter, vectors
+from lakeledger.llm import exact_dedup, language_model, mixing, near_dedup, pieces, quality, url_filter, vectors
 from lakeledger.session import read_table
 
 #: Urls that are judged by name, whatever the host list says.
@@ -58,3 +58,10 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, as link counts and components."""
     return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), *scored.columns[2:])
