@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import exact_dedup, language_model, mixing, near_dedup, pieces, quality, url_filter, vectors
+from lakeledger.llm import exact_dedup, language_model, mixing, near_dedup, personal_data, pieces, quality, url_filter, vectors
 from lakeledger.session import read_table
 
 #: Urls that are judged by name, whatever the host list says.
@@ -65,3 +65,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), *scored.columns[2:])
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email and network addresses, card and phone numbers in every document, with their places."""
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
