@@ -101,10 +101,11 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1
     quota = F.least(F.round(F.col("target") / F.col("source_size") * blocks), blocks * MOST_PASSES).cast("long")
     last = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
     drawn = targets.filter("source_size > 0").withColumn("blocks", blocks).withColumn("quota", quota).filter("quota > 0")
-    drawn = drawn.withColumn("end", F.sum("quota").over(last)).withColumn("slots", F.sum("quota").over(Window.partitionBy(F.lit(0))))
-    # Pieces of a source's quota, so that the slots of a large source are made by many tasks.
+    slots = drawn.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
+    drawn = drawn.withColumn("end", F.sum("quota").over(last)).withColumn("slots", F.lit(slots))
+    # Pieces of a source's quota, dealt out by count: they are few rows until their slots are made.
     piece = F.explode(F.sequence(F.lit(0), F.floor((F.col("quota") - 1) / SHARD_SLOTS)))
-    drawn = drawn.withColumn("piece", piece).repartition("source", "piece")
+    drawn = drawn.withColumn("piece", piece).repartition(slots // (4 * SHARD_SLOTS) + 1, "source", "piece")
     first = F.col("piece") * SHARD_SLOTS
     numbered = drawn.withColumn("turn", F.explode(F.sequence(first, F.least(first + SHARD_SLOTS, "quota") - 1)))
     turn, count = F.col("turn"), F.col("blocks")
@@ -143,7 +144,8 @@ def mix_counts(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block_word
     placed = staged(place_documents(sizes), "mix-places")
     targets = staged(source_targets(sizes, weights), "mix-targets")
     often = draw_slots(targets, block_words).groupBy("source", "block").agg(F.count("*").alias("times"))
-    often = often.select(F.col("source").alias("of"), F.col("block").alias("at"), "times")
+    # Spark takes this for as small as the targets it comes from, and would broadcast it.
+    often = often.select(F.col("source").alias("of"), F.col("block").alias("at"), "times").hint("merge")
     piece = _pieces(placed, block_words)
     words = F.coalesce("times", F.lit(0)) * (F.col("high") - F.col("low"))
     taken = (
@@ -171,7 +173,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block_w
     targets = staged(source_targets(narrow, weights), "mix-targets")
     placed = place_documents(sizes.withColumn("size", size))
     piece = _pieces(placed, block_words)
-    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "slot")
+    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "slot").hint("merge")
     words = F.regexp_extract_all("row.text", F.lit(rf"([\x20\x09-\x0D]*{WORD}(?:[\x20\x09-\x0D]+$)?)"), 1)
     text = F.when((F.col("low") == 0) & (F.col("high") == F.col("size")), F.col("row.text")).otherwise(
         F.array_join(F.slice(words, (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int")), "")
