@@ -27,9 +27,9 @@ from lakeledger.llm.tables import staged
 from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
 
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: How many observations of a word pair the single word's frequency counts for.
-PRIOR = 2.0
+PRIOR = 200.0
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x1B873593CC9E2D51)
 
@@ -108,7 +108,7 @@ class _Grams:
 def _requests(count: int):
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 grams, rows = _Grams(row), []
                 for order, places in ((1, grams.word), (2, grams.pair)):
                     seen = np.bincount(places[grams.trains], minlength=len(grams.keys[order])).astype(np.uint32)
@@ -140,7 +140,7 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
 def _scores(tokens: int, known: int):
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 grams, count = _Grams(row), {1: [], 2: []}
                 for answer in sorted(row["answers"], key=lambda a: a["range"]):
                     count[answer["gram"]].append(_unpack(answer["counts"], answer["size"], np.uint64))
