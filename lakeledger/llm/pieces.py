@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -153,11 +154,13 @@ class PieceModel:
         number.default_factory = number.__len__
         texts_as_words = [np.fromiter(map(number.__getitem__, _WORD.findall(" " + t if t else "")), np.int64) for t in texts]
         words = sorted(number)
-        encoded = [np.fromiter(ids, np.int32) for ids in self.encode_words(words)]
+        pieces, length = array("i"), np.empty(len(words), np.int64)
+        for i, ids in enumerate(self.encode_words(words)):
+            pieces.extend(ids)
+            length[i] = len(ids)
         place = np.empty(len(words), np.int64)
         place[np.fromiter(map(number.__getitem__, words), np.int64, len(words))] = np.arange(len(words))
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
+        flat = np.array(pieces, np.int32)
         first = np.cumsum(length) - length
         result = []
         for text in texts_as_words:
@@ -196,7 +199,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(encoded, schema)
 
 
-def _of_bytes(batch: pa.RecordBatch, most: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def _of_bytes(batch: pa.RecordBatch, most: int = 24 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes each, to bound memory; a longer text is a part of its own."""
     rows = max(1, int(batch.num_rows * most // max(batch.nbytes, 1)))
     for low in range(0, batch.num_rows, rows):

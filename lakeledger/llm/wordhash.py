@@ -38,7 +38,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def slices(ends: np.ndarray, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(ends: np.ndarray, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``most_bytes`` together, one text at least."""
     first = 0
     while first < len(ends) - 1:
