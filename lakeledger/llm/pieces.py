@@ -19,6 +19,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -148,11 +149,11 @@ class PieceModel:
             ids.reverse()
             yield ids
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The piece ids of each text; null counts as empty, which has none."""
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The piece ids of each text in turn; null counts as empty, which has none."""
         number: dict[str, int] = defaultdict()
         number.default_factory = number.__len__
-        texts_as_words = [np.fromiter(map(number.__getitem__, _WORD.findall(" " + t if t else "")), np.int64) for t in texts]
+        texts_as_words = [np.fromiter(map(number.__getitem__, _WORD.findall(" " + t if t else "")), np.int32) for t in texts]
         words = sorted(number)
         pieces, length = array("i"), np.empty(len(words), np.int64)
         for i, ids in enumerate(self.encode_words(words)):
@@ -162,12 +163,10 @@ class PieceModel:
         place[np.fromiter(map(number.__getitem__, words), np.int64, len(words))] = np.arange(len(words))
         flat = np.array(pieces, np.int32)
         first = np.cumsum(length) - length
-        result = []
         for text in texts_as_words:
             at = place[text]
             many = length[at]
-            result.append(flat[np.repeat(first[at] - (np.cumsum(many) - many), many) + np.arange(many.sum())])
-        return result
+            yield flat[np.repeat(first[at] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that :meth:`encode` gave these ids for."""
@@ -189,17 +188,19 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         for whole in batches:
             for batch in _of_bytes(whole):
                 texts = batch.column("text").to_pylist()
-                ids = model.encode(texts)
-                ends = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-                decodes = pa.array([model.decode(x) == (t or "") for x, t in zip(ids, texts)])
-                columns = [*batch.columns, lists, pa.array(np.diff(ends), pa.int32()), decodes]
-                yield pa.RecordBatch.from_arrays(columns, [*kept, "piece_ids", "n_pieces", "decodes"])
+                encoding = model.encode(texts)
+                for low in range(0, len(texts), 500):
+                    ids = list(islice(encoding, 500))
+                    ends = np.cumsum([0, *map(len, ids)])
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                    decodes = pa.array([model.decode(x) == (t or "") for x, t in zip(ids, texts[low : low + 500])])
+                    columns = [*batch.slice(low, 500).columns, lists, pa.array(np.diff(ends), pa.int32()), decodes]
+                    yield pa.RecordBatch.from_arrays(columns, [*kept, "piece_ids", "n_pieces", "decodes"])
 
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(encoded, schema)
 
 
-def _of_bytes(batch: pa.RecordBatch, most: int = 24 << 20) -> Iterator[pa.RecordBatch]:
+def _of_bytes(batch: pa.RecordBatch, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes each, to bound memory; a longer text is a part of its own."""
     rows = max(1, int(batch.num_rows * most // max(batch.nbytes, 1)))
     for low in range(0, batch.num_rows, rows):
