@@ -13,13 +13,14 @@ it leave alone, so the same pass finds that.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 _WORD = re.compile(r" *[^ ]+| +")
 _NONE = -1
 #: Remembered answers on two pieces side by side; beyond that, the memory starts anew.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 400_000
 _BESIDE: dict[str, dict[int, bool]] = defaultdict(dict)
 _TRIES: dict[str, dict] = {}
 
@@ -151,8 +152,7 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The piece ids of each text in turn; null counts as empty, which has none."""
-        number: dict[str, int] = defaultdict()
-        number.default_factory = number.__len__
+        number: dict[str, int] = defaultdict(count().__next__)
         texts_as_words = [np.fromiter(map(number.__getitem__, _WORD.findall(" " + t if t else "")), np.int32) for t in texts]
         words = sorted(number)
         pieces, length = array("i"), np.empty(len(words), np.int64)
@@ -185,6 +185,13 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         schema.add(name, kind)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # nothing here forms cycles, and looking for them would take as long as the encoding
+        try:
+            yield from encoded_parts(batches)
+        finally:
+            gc.enable()
+
+    def encoded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _of_bytes(whole):
                 texts = batch.column("text").to_pylist()
@@ -200,7 +207,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(encoded, schema)
 
 
-def _of_bytes(batch: pa.RecordBatch, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _of_bytes(batch: pa.RecordBatch, most: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes each, to bound memory; a longer text is a part of its own."""
     rows = max(1, int(batch.num_rows * most // max(batch.nbytes, 1)))
     for low in range(0, batch.num_rows, rows):
