@@ -7,6 +7,7 @@ that a lost executor never takes state with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if none is configured.
 
     A cluster names the folder in ``spark.checkpoint.dir``; that setting is
-    always used when present.  Only a session without one (a local run) gets
-    a fresh temporary folder.
+    always used when present.  Only a local session without one gets a fresh
+    temporary folder; on a cluster each executor would write to its own disk.
     """
     try:
         sc = spark.sparkContext
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="lakeledger-checkpoint-")
     sc.setCheckpointDir(configured)
@@ -69,6 +72,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` named, when nothing reads it any more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/"):
+        raise ValueError(f"not a work folder of this session: {path}")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)

@@ -18,14 +18,12 @@ from lakeledger.schema import PROCESSED_COLUMNS, RAW_SALE_SCHEMA, SALE_FIELDS
 
 CORRUPT_COLUMN = "corrupt_record"
 
-# Fields read from the JSON payload.  Amounts sometimes arrive as quoted
-# text, so total_amount is read as text and cast; the folder supplies the
-# date parts, so the payload's own year/month/day are not read.
-_PAYLOAD_FIELDS = [f for f in RAW_SALE_SCHEMA.fields if f.name not in ("year", "month", "day")]
-JSON_LINE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name == "total_amount" else f.dataType) for f in _PAYLOAD_FIELDS]
-    + [T.StructField("channel", T.StringType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+# Fields read from the JSON payload, all as text: numbers sometimes arrive
+# quoted or with a decimal point, and a field that doesn't fit its type must
+# not cost the record.  The folder supplies the date parts, so the payload's
+# own year, month and day are not read.
+_PAYLOAD_FIELDS = [name for name in SALE_FIELDS if name not in ("year", "month", "day")]
+JSON_LINE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in (*_PAYLOAD_FIELDS, "channel", CORRUPT_COLUMN)])
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 # Standard CSV quoting: double quotes, doubled inside a value; spaces kept.
@@ -38,11 +36,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "mode": "PERMISSIVE",
 }
-# Widest CSV line the line parser maps by header name: the thirteen sale
-# fields, the later channel column and room for a few unknown extras.  The
-# parser's cost grows with this width.
-MAX_CSV_FIELDS = 24
-_CSV_TEXT_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+# One field with the comma before it; a quoted one may hold commas and doubled quotes.
+_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 OUTPUT_SALE_TYPES = {f.name: f.dataType.simpleString() for f in RAW_SALE_SCHEMA.fields}
 
@@ -69,39 +64,41 @@ def current_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(starts, "file_path").filter(F.col("landed_at") >= F.col("delivery_start"))
 
 
-def _is_json_object_text(line: Column) -> Column:
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def sale_field(name: str, text: Column) -> Column:
+    """The sale field ``name`` from its text; what doesn't fit its type is NULL.  Whole numbers may have decimal zeros."""
+    kind = OUTPUT_SALE_TYPES[name]
+    if kind == "int":
+        number = text.try_cast("double")
+        return F.when(number == F.floor(number), number).try_cast("int")
+    return text.try_cast(kind)
 
 
-def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """Parse JSON Lines text rows (blank lines already removed) into raw sale records.
+def json_object(line: Column, names: list[str]) -> Column:
+    """The fields ``names`` of a line's JSON object, as text; NULL if the line is not one complete object.
 
-    A line that is not one complete JSON object yields NULL sale fields and
-    its exact text in ``corrupt_record``.  Unknown keys are ignored, except
-    ``channel``.  Numeric text in ``total_amount`` counts as the number; other
-    text becomes NULL.
+    Read as an array, a line with two objects or with text after the first
+    shows itself.
     """
-    parsed = F.from_json(F.col("line"), JSON_LINE_SCHEMA, JSON_OPTIONS)
-    rows = lines.select("*", parsed.alias("j"))
-    bad = F.col(f"j.{CORRUPT_COLUMN}").isNotNull() | ~_is_json_object_text(F.col("line"))
+    fields = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), fields, {"mode": "PERMISSIVE"})
+    whole = F.regexp_like(line, F.lit(r"(?s)^\s*\{.*\}\s*$")) & (F.size(found) == 1)
+    return F.when(whole, F.get(found, F.lit(0)))
 
-    def field(name: str) -> Column:
-        value = F.col(f"j.{name}")
-        if name == "total_amount":
-            value = value.try_cast("double")
-        return F.when(~bad, value)
 
-    cols = []
-    for name in SALE_FIELDS:
-        if name in ("year", "month", "day"):
-            cols.append(folder_part("file_path", name).alias(name))
-        else:
-            cols.append(field(name).cast(OUTPUT_SALE_TYPES[name]).alias(name))
+def parse_json_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Parse JSON Lines text rows (blank lines already removed) into raw sale records.
+
+    A line that is not one complete JSON object yields NULL sale fields and
+    its exact text in ``corrupt_record``.  Keys other than the sale fields are
+    ignored, except those in ``extra`` (``channel`` by default), which are text.
+    """
+    extra = ["channel"] if extra is None else extra
+    rows = lines.select("*", json_object(F.col("line"), [*_PAYLOAD_FIELDS, *extra]).alias("j"))
+    dated = ("year", "month", "day")
     return rows.select(
-        *cols,
-        field("channel").alias("channel"),
-        F.when(bad, F.col("line")).alias(CORRUPT_COLUMN),
+        *[(folder_part("file_path", n) if n in dated else sale_field(n, F.col(f"j.{n}"))).alias(n) for n in SALE_FIELDS],
+        *[F.col(f"j.`{name}`").alias(name) for name in extra],
+        F.when(F.col("j").isNull(), F.col("line")).alias(CORRUPT_COLUMN),
         F.col("file_path").alias("source_path"),
         *[c for c in lines.columns if c in ("line_no", "landed_at")],
     )
@@ -143,8 +140,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _csv_fields(text: Column) -> Column:
-    parsed = F.from_csv(text, _CSV_TEXT_SCHEMA, CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_FIELDS)])
+    """All fields of a CSV line, however many: an empty one is NULL, a quoted one is unquoted."""
+
+    def plain(field: Column) -> Column:
+        inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inside).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1), plain)
 
 
 def read_raw_csv(lines: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -167,21 +169,20 @@ def read_raw_csv(lines: DataFrame, current: DataFrame | None = None) -> DataFram
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), name).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
+        return F.when(pos > 0, F.get(F.col("fields"), pos - 1))
 
     cols = []
     for name in SALE_FIELDS:
         if name in ("year", "month", "day"):
             cols.append(folder_part("file_path", name).alias(name))
         else:
-            cols.append(field(name).try_cast(OUTPUT_SALE_TYPES[name]).alias(name))
+            cols.append(sale_field(name, field(name)).alias(name))
     return data.select(*cols, field("channel").alias("channel"), F.col("file_path").alias("source_path"))
 
 
 def observed_json_keys(lines: DataFrame) -> list[str]:
-    """Every top-level key seen in any current JSON record (a small, bounded set)."""
-    good = current_json_lines(lines).filter(_is_json_object_text(F.col("line")))
-    keys = good.select(F.explode(F.json_object_keys("line")).alias("k")).distinct()
+    """Every top-level key seen in any JSON record, of replaced deliveries too (a small, bounded set)."""
+    keys = lines.filter(F.col("file_path").endswith(".json")).select(F.explode(F.json_object_keys("line")).alias("k")).distinct()
     return sorted(r["k"] for r in keys.collect() if r["k"] is not None)
 
 
@@ -191,30 +192,12 @@ def evolve_schema(lines: DataFrame, extra_keys: list[str] | None = None) -> Data
     The thirteen sale fields keep their types; every other key becomes a
     text column, so records from files older than a field read it as NULL,
     and no column is dropped when later files stop sending it.  The key set
-    is inferred from the data unless given.
+    is inferred from all deliveries unless given.
     """
     if extra_keys is None:
         extra_keys = [k for k in observed_json_keys(lines) if k not in SALE_FIELDS]
-    schema = T.StructType(
-        [T.StructField(f.name, T.StringType() if f.name == "total_amount" else f.dataType) for f in _PAYLOAD_FIELDS]
-        + [T.StructField(k, T.StringType()) for k in extra_keys]
-        + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-    )
-    cur = current_json_lines(lines)
-    parsed = F.from_json(F.col("line"), schema, JSON_OPTIONS)
-    rows = cur.select("file_path", "line", parsed.alias("j"))
-    bad = F.col(f"j.{CORRUPT_COLUMN}").isNotNull() | ~_is_json_object_text(F.col("line"))
-    cols = []
-    for name in SALE_FIELDS:
-        if name in ("year", "month", "day"):
-            cols.append(folder_part("file_path", name).alias(name))
-        else:
-            value = F.col(f"j.{name}")
-            if name == "total_amount":
-                value = value.try_cast("double")
-            cols.append(F.when(~bad, value).cast(OUTPUT_SALE_TYPES[name]).alias(name))
-    cols += [F.when(~bad, F.col(f"j.`{k}`")).alias(k) for k in extra_keys]
-    return rows.select(*cols)
+    parsed = parse_json_lines(current_json_lines(lines), extra_keys)
+    return parsed.select(*SALE_FIELDS, *[F.col(f"`{k}`") for k in extra_keys])
 
 
 def raw_zone_file_stats(lines: DataFrame) -> DataFrame:
@@ -312,12 +295,14 @@ def read_raw_csv_files(spark: SparkSession, path: str, schema: T.StructType | No
     return reader.csv(path)
 
 
-def read_processed(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
+def read_processed(spark: SparkSession, path: str, view: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Scan a processed zone; filters on year/month/day prune folders.
 
+    A zone that may be empty needs its ``schema``.
+
     With ``view`` the scan is also registered as a temporary view for SQL.
     """
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     df = df.select(*[c for c in PROCESSED_COLUMNS if c in df.columns], *[c for c in df.columns if c not in PROCESSED_COLUMNS])
     if view:
         df.createOrReplaceTempView(view)

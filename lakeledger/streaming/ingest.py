@@ -43,7 +43,7 @@ from lakeledger.functions import blank_line, utc_date
 from lakeledger.operators.enrich import enrich_sales, invalid_rows, valid_rows
 from lakeledger.operators.reports import daily_summary
 from lakeledger.schema import PARTITION_COLUMNS, PROCESSED_COLUMNS, RAW_LINE_SCHEMA, SALE_FIELDS
-from lakeledger.sources.raw_zone import CORRUPT_COLUMN, JSON_LINE_SCHEMA, JSON_OPTIONS, parse_json_lines
+from lakeledger.sources.raw_zone import CORRUPT_COLUMN, JSON_LINE_SCHEMA, JSON_OPTIONS, parse_json_lines, sale_field
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -257,7 +257,7 @@ def read_json_file_stream(spark: SparkSession, raw_root: str, max_files_per_trig
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(raw_root)
     return raw.select(
-        *[F.col(c).try_cast("double").alias(c) if c == "total_amount" else F.col(c) for c in SALE_FIELDS],
+        *[sale_field(c, F.col(c)).alias(c) for c in SALE_FIELDS],
         F.col(CORRUPT_COLUMN),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("source_path"),
