@@ -29,7 +29,8 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     """What :func:`escape` was given, also for several escaped texts in a row."""
-    return F.replace(F.regexp_replace(text, r"<\\(\\*)\|", "<$1|"), F.lit(JOIN), F.lit(""))
+    joined = F.split(text, r"<\|join\|>")
+    return F.array_join(F.transform(joined, lambda piece: F.regexp_replace(piece, r"<\\(\\*)\|", "<$1|")), "")
 
 
 def text_part(text: Column) -> Column:
