@@ -91,7 +91,10 @@ def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports.
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_summary(_valid(spark, data_dir))
+    summary = reports.daily_summary(_valid(spark, data_dir))
+    root = new_work_dir(spark, "daily-summary")
+    summary.write.partitionBy("year", "month").parquet(root)
+    return spark.read.schema(summary.schema).parquet(root).select(*summary.columns)
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +319,6 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "processed")
-    sinks.write_processed(_valid(spark, data_dir), root)
     start, end = DAY_RANGE
+    sinks.write_processed(reports.in_folder_days(_valid(spark, data_dir), start, end), root)
     return reports.in_folder_days(raw_zone.read_processed(spark, root), start, end)
