@@ -8,9 +8,12 @@ once for every place left out, and such pairs meet under a key.  The number of
 chunks follows from the wanted similarity, so that a pair just at the threshold
 stays apart with a chance of at most ``MISS``.
 
-What meets under keys forms families.  Inside a family, full shingle sets are
-compared with each other in blocks, so that no link between two texts is lost,
-no pairs are written, and a large family is shared out among tasks.
+What meets under keys forms families, whose full shingle sets are then compared
+in blocks.  A large family is shared out among tasks: each of its blocks is
+compared with itself and with the first one, which joins most of a family of
+near copies.  Two documents joined already need no comparison; only those that
+are still outside the family's largest part meet all others once more.  So no
+link that matters is lost, and no pairs are written.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeledger.llm.graph import connected_components, local_components
 from lakeledger.llm.tables import broadcast_if_small, hash_bucket, keep_documents, staged
@@ -31,8 +35,8 @@ from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
 
 #: Minimum hashes in a chunk, bits kept of each, and the chance to miss a pair just at the threshold.
 CHUNK, BITS, MISS = 6, 16, 1e-4
-#: Documents of a family that one task compares with as many others.
-BLOCK = 512
+#: Documents of a family that one task compares with as many others; long ones count once more per so many shingles.
+BLOCK, LONG = 512, 4096
 
 _ODD = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
@@ -135,6 +139,32 @@ def _verify(percent: int):
     return verified
 
 
+def _blocks(weight: F.Column) -> F.Column:
+    return F.ceil(weight / BLOCK)
+
+
+def _shingles_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``members(rep, ...)`` with the ``shingles`` of the document that ``rep`` names."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members, "rep").select("text", *members.columns)
+    return texts.mapInArrow(_with_sets(words), T.StructType([*members.schema, T.StructField("shingles", T.BinaryType())]))
+
+
+def _links_outside(docs: DataFrame, members: DataFrame, joined: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of those ``members(rep, family, weight, blocks)`` that are not in their family's largest component."""
+    found = members.join(joined, F.col("rep") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "rep").alias("part"))
+    found = staged(found, "family-parts")
+    parts = found.groupBy("family", "part").count()
+    largest = parts.groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    outside = found.join(largest, "family").withColumn("outside", F.col("part") != F.col("largest")).drop("part", "largest")
+    turns = outside.filter("outside").groupBy("family").agg(_blocks(F.sum("weight")).alias("turns"))
+    sets = _shingles_of(docs, broadcast_if_small(staged(outside.join(turns, "family"), "family-rest")), words)
+    every = lambda many: F.explode(F.sequence(F.lit(0).cast("long"), F.col(many) - 1))
+    columns = ["family", "block", "turn", "rep", "shingles"]
+    held = sets.withColumn("block", hash_bucket(F.col("blocks"), "rep")).withColumn("turn", every("turns")).select(columns)
+    asking = sets.filter("outside").withColumn("turn", hash_bucket(F.col("turns"), "rep")).withColumn("block", every("blocks")).select(columns)
+    return held.union(asking).groupBy("family", "block", "turn").applyInPandas(_verify(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The component of near duplicates that each row of ``docs(doc_id, text)`` is in.
 
@@ -153,33 +183,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "signatures",
     )
     # Equal sets are one class from here on, whatever their number.
+    weight = 1 + F.floor(F.col("n_shingles") / LONG)
     named = signed.filter("doc_id is not null and digest is not null")
-    classes = staged(named.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")), "classes")
+    classes = staged(named.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"), F.first(weight).alias("weight")), "classes")
     keyed = classes.select("rep", F.explode("keys").alias("key"))
     meeting = keyed.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).filter("least < most")
     meeting = broadcast_if_small(staged(meeting.select("key", "least"), "meeting-keys"))
-    families = staged(
-        connected_components(keyed.join(meeting, "key").filter("rep <> least").select(F.col("rep").alias("a"), F.col("least").alias("b"))),
-        "families",
+    families = connected_components(
+        keyed.join(meeting, "key").filter("rep <> least").select(F.col("rep").alias("a"), F.col("least").alias("b"))
     )
-    sizes = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    tasks = families.count() // BLOCK + 1
-    member = families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(sizes, "family")
-    member = broadcast_if_small(staged(member, "family-members"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(member, "rep").select("text", "rep", "family", "blocks")
-    sets = texts.mapInArrow(_with_sets(words), "rep long, family long, blocks long, shingles binary")
-    # Each two blocks of a family meet in one task; families of one block share tasks.
-    own, other = hash_bucket(F.col("blocks"), "rep"), F.col("other")
-    dealt = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    member = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    member = staged(member.join(classes.select("rep", "weight"), "rep"), "families")
+    sizes = member.groupBy("family").agg(_blocks(F.sum("weight")).alias("blocks"))
+    tasks = member.agg(_blocks(F.coalesce(F.sum("weight"), F.lit(0)))).first()[0] + 1
+    member = broadcast_if_small(staged(member.join(sizes, "family"), "family-members"))
+    sets = _shingles_of(docs, member, words).withColumn("own", hash_bucket(F.col("blocks"), "rep"))
+    # Families of one block share tasks.
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     links = (
-        dealt.withColumn("group", F.when(F.col("blocks") == 1, hash_bucket(tasks, "family")).otherwise(F.col("family")))
-        .withColumn("low", F.when(F.col("blocks") == 1, -1).otherwise(F.least("own", other)))
-        .withColumn("high", F.greatest("own", other))
-        .select("group", "low", "high", "rep", "family", "shingles")
-        .groupBy("group", "low", "high")
+        sets.withColumn("block", F.explode(F.when(F.col("own") == 0, every).otherwise(F.array("own"))))
+        .withColumn("group", F.when(F.col("blocks") == 1, hash_bucket(tasks, "family")).otherwise(F.col("family")))
+        .groupBy("group", F.when(F.col("blocks") == 1, -1).otherwise(F.col("block")))
         .applyInPandas(_verify(percent), "a long, b long")
     )
+    links = staged(links, "near-links")
     joined = connected_components(links)
+    large = member.filter("blocks > 1")
+    if not large.isEmpty():
+        joined = connected_components(links.union(_links_outside(docs, large, joined, words, percent)))
     placed = classes.select("digest", "rep").join(joined, F.col("rep") == F.col("node"), "left")
     placed = placed.select("digest", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -53,8 +53,9 @@ def test_exact_duplicates(docs, rows):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == kept
 
 
-@pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
-def test_near_duplicates(docs, rows, words, percent):
+@pytest.mark.parametrize("words,percent,block", [(3, 85, 512), (5, 80, 512), (3, 60, 2)])
+def test_near_duplicates(docs, rows, words, percent, block, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)  # small blocks make families large
     sets = {}
     for i, text, *_ in rows:
         w = words_of(text)
