@@ -114,7 +114,11 @@ def enrich_sales(
     processing timestamp; ``None`` takes the current time once per query.
     Columns named in ``keep`` are carried after the processed columns.
     """
-    df = conform_types(records, keep=keep)
+    return _derived(conform_types(records, keep=keep), run_ts, keep)
+
+
+def _derived(df: DataFrame, run_ts: dt.datetime | str | None, keep: tuple[str, ...]) -> DataFrame:
+    """Typed records with every derived column."""
     df = add_processing_timestamp(df, run_ts)
     df = flag_valid(df)
     df = add_profit(df)
@@ -125,6 +129,32 @@ def enrich_sales(
     return df.select(*PROCESSED_COLUMNS, *keep)
 
 
+def recover_sales(records: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:
+    """Sales that lack an amount or a date which their other fields give, repaired and enriched.
+
+    A missing amount becomes quantity times unit price, a missing or
+    unreadable date the day of the timestamp, with its year, month and day.
+    What is present never changes.  ``amount_recovered`` and
+    ``date_recovered`` say what a row gained; rows that gain nothing are left
+    out, rows that stay invalid are not.
+    """
+    amount = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(12,2)")
+    date = F.to_date("sale_timestamp")
+    gains_date = F.col("sale_date").isNull() & date.isNotNull()
+    parts = {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
+    repaired = conform_types(records).withColumns(
+        {
+            "amount_recovered": F.col("total_amount").isNull() & amount.isNotNull(),
+            "date_recovered": gains_date,
+            "total_amount": F.coalesce("total_amount", amount),
+            "sale_date": F.coalesce("sale_date", date),
+            **{name: F.when(gains_date, part).otherwise(F.col(name)) for name, part in parts.items()},
+        }
+    )
+    flags = ("amount_recovered", "date_recovered")
+    return _derived(repaired.filter(F.col(flags[0]) | F.col(flags[1])), run_ts, flags)
+
+
 def valid_rows(enriched: DataFrame) -> DataFrame:
     """The rows the processed zone keeps."""
     return enriched.filter(F.col("is_valid"))
@@ -155,9 +185,10 @@ def deduplicate_sales(records: DataFrame) -> DataFrame:
     """One current version per ``sale_id``: the most recently landed record.
 
     Ids compare exactly as stored.  Ties on ``landed_at`` go to the smallest
-    row in the order of the remaining columns, NULLs last.  Implemented as a
-    grouped ``max_by`` over a struct, so partial aggregation runs before the
-    shuffle and a heavily repeated id never gathers its rows in one task.
+    row in the order of the remaining columns, NULLs last.  Implemented as the
+    grouped minimum of a struct that holds the whole row, so partial
+    aggregation runs before the shuffle and a heavily repeated id never
+    gathers its rows in one task.
     """
     typed = conform_types(records, keep=("landed_at",))
     rest = [c for c in SALE_FIELDS if c != "sale_id"]
@@ -171,6 +202,7 @@ def deduplicate_sales(records: DataFrame) -> DataFrame:
     picked = (
         typed.filter(F.col("sale_id").isNotNull())
         .groupBy("sale_id")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in rest], F.col("landed_at")), key).alias("r"))
+        .agg(F.min(key).alias("r"))
     )
-    return picked.select("sale_id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.landed_at").alias("landed_at"))
+    landed_at = F.timestamp_micros(-F.col("r.neg_landed"))
+    return picked.select("sale_id", *[F.col(f"r.{c}__v").alias(c) for c in rest], landed_at.alias("landed_at"))

@@ -91,38 +91,40 @@ def data_quality_report(typed: DataFrame, as_of: dt.date | str | None = None) ->
     """Seven checks over all typed records, one row each (``check_name, issue_count``).
 
     ``typed`` holds conformed records; every column (the landing time
-    included, when present) takes part in the repeated-row check.  The
-    records are grouped once into distinct rows with their multiplicity
-    ``n``; every check is then a weighted count over that grouping, so the
-    input is scanned once and identical rows combine map-side.
+    included, when present) takes part in the repeated-row check.  Rows are
+    told apart by their id and a 128-bit fingerprint of all columns.  Counts
+    per such row add up to counts per id and then to the report, so the input
+    is scanned once and only a few numbers per row are shuffled.
     """
-    per_row = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(F.coalesce(cond, F.lit(False)), n).otherwise(F.lit(0)))
-
-    row_checks = _long_form(
-        per_row,
+    checks = {
+        "bad_amount": F.col("total_amount").isNull() | (F.col("total_amount") <= 0),
+        "missing_date": F.col("sale_date").isNull(),
+        "amount_mismatch": amount_mismatch(),
+        "future_date": F.col("sale_date") > as_date(as_of),
+    }
+    # A hash passes over NULLs, so it also takes in where they are.
+    parts = [*[F.col(c) for c in typed.columns], *[F.col(c).isNull() for c in typed.columns]]
+    per_row = typed.groupBy("sale_id", F.xxhash64(*parts).alias("print1"), F.xxhash64(F.lit(1), *reversed(parts)).alias("print2")).agg(
+        F.count(F.lit(1)).alias("n"), *[_count_if(cond).alias(name) for name, cond in checks.items()]
+    )
+    per_id = per_row.groupBy("sale_id").agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated_rows"), *[F.sum(name).alias(name) for name in checks]
+    )
+    no_id, rows = F.col("sale_id").isNull(), F.col("rows")
+    report = _long_form(
+        per_id,
         "check_name",
         "issue_count",
         [
-            ("missing_sale_id", weighted(F.col("sale_id").isNull())),
-            ("bad_amount", weighted(F.col("total_amount").isNull() | (F.col("total_amount") <= 0))),
-            ("missing_date", weighted(F.col("sale_date").isNull())),
-            ("amount_mismatch", weighted(amount_mismatch())),
-            ("future_date", weighted(F.col("sale_date") > as_date(as_of))),
-            ("repeated_rows", F.sum(n - 1)),
+            ("missing_sale_id", F.sum(F.when(no_id, rows))),
+            ("duplicate_id_rows", F.sum(F.when(~no_id & (rows > 1), rows))),
+            *[(name, F.sum(name)) for name in (*checks, "repeated_rows")],
         ],
     )
-    per_id = per_row.filter(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.sum("n").alias("ids"))
-    duplicate_rows = _long_form(
-        per_id, "check_name", "issue_count", [("duplicate_id_rows", F.sum(F.when(F.col("ids") > 1, F.col("ids"))))]
-    )
     order = F.array_position(
         F.array(*[F.lit(c) for c in DATA_QUALITY_CHECKS]), F.col("check_name")
     )
-    return row_checks.unionByName(duplicate_rows).orderBy(order)
+    return report.orderBy(order)
 
 
 def quarantine_reasons(invalid: DataFrame) -> DataFrame:

@@ -74,6 +74,10 @@ def assign_storage_tier(
     inventory: DataFrame, as_of: dt.date | str | None = None, policy: dict[str, dict[str, int]] | None = None
 ) -> DataFrame:
     """Label each current object with its age in days and its lifecycle storage class."""
+    return _tiered(inventory, as_of, policy).drop("version_id")
+
+
+def _tiered(inventory: DataFrame, as_of: dt.date | str | None, policy: dict[str, dict[str, int]] | None) -> DataFrame:
     policy = DEFAULT_POLICY if policy is None else policy
     age = F.datediff(as_date(as_of), utc_date("last_modified"))
     klass = None
@@ -87,7 +91,7 @@ def assign_storage_tier(
     klass = F.lit("STANDARD") if klass is None else klass.otherwise("STANDARD")
     return (
         current_objects(inventory)
-        .select("zone", "object_key", "size_bytes", age.cast("int").alias("age_days"))
+        .select("zone", "object_key", "version_id", "size_bytes", age.cast("int").alias("age_days"))
         .withColumn("storage_class", klass)
     )
 
@@ -113,6 +117,38 @@ def storage_cost_by_tier(tiered: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def storage_tier_audit(
+    inventory: DataFrame,
+    stored: DataFrame,
+    prices: DataFrame,
+    as_of: dt.date | str | None = None,
+    policy: dict[str, dict[str, int]] | None = None,
+) -> DataFrame:
+    """Current objects by the class the policy gives them and the class in ``stored``, with the cost of each.
+
+    ``stored`` names the ``storage_class`` of each object version.  An object
+    that it lacks has a NULL stored class, and a class without a price a NULL
+    cost.  ``excess_usd`` is what the stored class costs more per month.
+    """
+    held = distinct_versions(stored).select("zone", "object_key", "version_id", F.col("storage_class").alias("stored_class"))
+    per_class = (
+        _tiered(inventory, as_of, policy)
+        .join(held, ["zone", "object_key", "version_id"], "left")
+        .groupBy("zone", F.col("storage_class").alias("policy_class"), "stored_class")
+        .agg(F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    )
+    for name in ("policy", "stored"):
+        price = prices.select(F.col("storage_class").alias(f"{name}_class"), F.col("usd_per_tb_month").alias(f"{name}_price"))
+        per_class = per_class.join(price, f"{name}_class", "left")
+    tib = F.col("bytes").cast("double") / F.lit(float(TIB))
+    return (
+        per_class.withColumns({"policy_usd": tib * F.col("policy_price"), "stored_usd": tib * F.col("stored_price")})
+        .withColumn("excess_usd", F.col("stored_usd") - F.col("policy_usd"))
+        .select("zone", "policy_class", "stored_class", "objects", "bytes", "policy_usd", "stored_usd", "excess_usd")
+        .orderBy("zone", "policy_class", "stored_class")
+    )
+
+
 def version_bytes_by_zone(inventory: DataFrame) -> DataFrame:
     """Per zone: current objects and bytes, noncurrent versions and bytes, delete markers."""
     v = distinct_versions(inventory)

@@ -7,8 +7,9 @@ the warehouse load) write under a fresh folder in the session's shared
 checkpoint folder and return what they wrote, read back.
 
 Tables: ``sale_records`` (raw sales as delivered), ``raw_lines`` (the
-landing zone as text lines), ``object_inventory`` (stored object versions)
-and ``tier_prices`` (storage list prices).
+landing zone as text lines), ``object_inventory`` (stored object versions),
+``object_storage_classes`` (the class each version is stored in) and
+``tier_prices`` (storage list prices).
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.operators import customers, quality, reports, storage
+from lakeledger.operators import customers, quality, recommend, refunds, reports, scores, storage
 from lakeledger.operators import enrich as enrichment
 from lakeledger.operators.enrich import conform_types, invalid_rows
 from lakeledger.operators.enrich import deduplicate_sales as dedupe
 from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
 from lakeledger.schema import PROCESSED_COLUMNS
-from lakeledger.session import new_work_dir, read_table
+from lakeledger.session import new_work_dir, read_table, reliable_checkpoint
 from lakeledger.sources import raw_zone, sinks, warehouse
 
 # The sales tables describe activity up to this date: the reference date of
@@ -77,6 +78,10 @@ def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe(read_table(spark, data_dir, "sale_records"))
 
 
+def recover_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.recover_sales(read_table(spark, data_dir, "sale_records"), RUN_TS)
+
+
 def trailing_days_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trailing_days(_valid(spark, data_dir), 30, REPORT_DATE)
 
@@ -212,6 +217,23 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention(_valid(spark, data_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.customer_rfm_scores(_valid(spark, data_dir), REPORT_DATE)
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_products(_valid(spark, data_dir))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the sale it reverses; also writes the net revenue of every sale."""
+    columns = ("sale_id", "customer_id", "product_name", "total_amount", "sale_timestamp")
+    current = reliable_checkpoint(dedupe(read_table(spark, data_dir, "sale_records")).select(*columns))
+    links = reliable_checkpoint(refunds.match_refunds(current))
+    refunds.net_revenue_per_sale(current, links).write.parquet(new_work_dir(spark, "net-revenue"))
+    return refunds.with_original_net(links)
+
+
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cross_sell_pairs(_valid(spark, data_dir))
 
@@ -285,6 +307,11 @@ def storage_cost_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.storage_cost_by_tier(tiered, read_table(spark, data_dir, "tier_prices"))
 
 
+def storage_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored, prices = (read_table(spark, data_dir, t) for t in ("object_storage_classes", "tier_prices"))
+    return storage.storage_tier_audit(_inventory(spark, data_dir), stored, prices, REPORT_DATE)
+
+
 def version_bytes_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.version_bytes_by_zone(_inventory(spark, data_dir))
 

@@ -28,6 +28,19 @@ enriched AS (
   FROM typed
 ),
 valid AS (SELECT * FROM enriched WHERE is_valid),
+current_sales AS (
+  SELECT sale_id, customer_id, product_name, quantity, unit_price, total_amount, region, payment_method,
+         sale_date, sale_timestamp, year, month, day, landed_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY sale_id
+      ORDER BY landed_at DESC, customer_id ASC NULLS LAST, product_name ASC NULLS LAST, quantity ASC NULLS LAST,
+               unit_price ASC NULLS LAST, total_amount ASC NULLS LAST, region ASC NULLS LAST,
+               payment_method ASC NULLS LAST, sale_date ASC NULLS LAST, sale_timestamp ASC NULLS LAST,
+               year ASC NULLS LAST, month ASC NULLS LAST, day ASC NULLS LAST) AS rn
+    FROM typed WHERE sale_id IS NOT NULL
+  ) WHERE rn = 1
+),
 line_starts AS (
   SELECT file_path, max(landed_at) AS delivery_start, arg_max(line, landed_at) AS first_line
   FROM raw_lines WHERE line_no = 1 GROUP BY file_path
@@ -74,7 +87,7 @@ current_objects AS (
   FROM object_inventory WHERE is_latest AND NOT is_delete_marker
 ),
 tiered AS (
-  SELECT zone, object_key, size_bytes,
+  SELECT zone, object_key, version_id, size_bytes,
     CAST(DATE '2025-12-15' - CAST(last_modified AS DATE) AS INTEGER) AS age_days
   FROM current_objects
 ),

@@ -1,12 +1,2 @@
 -- The latest landed version of each sale id.
-SELECT sale_id, customer_id, product_name, quantity, unit_price, total_amount, region, payment_method,
-       sale_date, sale_timestamp, year, month, day, landed_at
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY sale_id
-    ORDER BY landed_at DESC, customer_id ASC NULLS LAST, product_name ASC NULLS LAST, quantity ASC NULLS LAST,
-             unit_price ASC NULLS LAST, total_amount ASC NULLS LAST, region ASC NULLS LAST,
-             payment_method ASC NULLS LAST, sale_date ASC NULLS LAST, sale_timestamp ASC NULLS LAST,
-             year ASC NULLS LAST, month ASC NULLS LAST, day ASC NULLS LAST) AS rn
-  FROM typed WHERE sale_id IS NOT NULL
-) WHERE rn = 1
+SELECT * FROM current_sales

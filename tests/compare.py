@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sale_records", "raw_lines", "object_inventory", "tier_prices")
+TABLES = ("sale_records", "raw_lines", "object_inventory", "object_storage_classes", "tier_prices")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
