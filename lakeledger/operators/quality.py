@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions import folder_date, utc_date
+from lakeledger.operators.enrich import conform_types
 from lakeledger.operators.reports import as_date
 
 
@@ -87,12 +88,12 @@ def consistency_checks(valid: DataFrame, as_of: dt.date | str | None = None) ->
     )
 
 
-def data_quality_report(typed: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Seven checks over all typed records, one row each (``check_name, issue_count``).
+def data_quality_report(records: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Seven checks over all raw records, one row each (``check_name, issue_count``).
 
-    ``typed`` holds conformed records; every column (the landing time
-    included, when present) takes part in the repeated-row check.  Rows are
-    told apart by their id and a 128-bit fingerprint of all columns.  Counts
+    The repeated-row check compares records as they are stored, in every
+    column; all others look at the typed values.  Rows are told apart by
+    their id and a 128-bit fingerprint of all columns.  Counts
     per such row add up to counts per id and then to the report, so the input
     is scanned once and only a few numbers per row are shuffled.
     """
@@ -103,8 +104,9 @@ def data_quality_report(typed: DataFrame, as_of: dt.date | str | None = None) ->
         "future_date": F.col("sale_date") > as_date(as_of),
     }
     # A hash passes over NULLs, so it also takes in where they are.
-    parts = [*[F.col(c) for c in typed.columns], *[F.col(c).isNull() for c in typed.columns]]
-    per_row = typed.groupBy("sale_id", F.xxhash64(*parts).alias("print1"), F.xxhash64(F.lit(1), *reversed(parts)).alias("print2")).agg(
+    parts = [*[F.col(c) for c in records.columns], *[F.col(c).isNull() for c in records.columns]]
+    prints = {"print1": F.xxhash64(*parts), "print2": F.xxhash64(F.lit(1), *reversed(parts))}
+    per_row = conform_types(records.withColumns(prints), keep=tuple(prints)).groupBy("sale_id", *prints).agg(
         F.count(F.lit(1)).alias("n"), *[_count_if(cond).alias(name) for name, cond in checks.items()]
     )
     per_id = per_row.groupBy("sale_id").agg(

@@ -256,8 +256,7 @@ def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, "sale_records")
-    return quality.data_quality_report(conform_types(records, keep=("channel", "landed_at")), REPORT_DATE)
+    return quality.data_quality_report(read_table(spark, data_dir, "sale_records"), REPORT_DATE)
 
 
 def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,8 +337,10 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "warehouse")
     name = f"sales_fact_{uuid.uuid4().hex[:12]}"
-    warehouse.create_fact_table(spark, name, location=f"{root}/{name}")
-    rejected = warehouse.load_fact_table(_valid(spark, data_dir), name)
+    valid = _valid(spark, data_dir)
+    buckets = warehouse.buckets_for(valid.count())
+    warehouse.create_fact_table(spark, name, location=f"{root}/{name}", buckets=buckets)
+    rejected = warehouse.load_fact_table(valid, name, buckets)
     rejected.write.mode("overwrite").parquet(f"{root}/rejected_rows")
     return spark.table(name).select(*[c for c in PROCESSED_COLUMNS if c != "is_valid"])
 

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from lakeledger.schema import FACT_TABLE_COLUMNS, FACT_TABLE_DDL_COLUMNS, FACT_TEXT_LIMITS
 
 
+#: Rows that a bucket of the fact table is to hold, and the fewest buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 5_000_000, 8
+
+
+def buckets_for(rows: int) -> int:
+    """How many buckets a table of so many rows gets."""
+    return max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
 def create_fact_table(spark: SparkSession, name: str, location: str | None = None, buckets: int = 8) -> None:
     """Create the 19-column fact table if it does not exist.
 
@@ -44,14 +53,16 @@ def split_by_text_limits(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid.filter(fits), valid.filter(~fits)
 
 
-def load_fact_table(valid: DataFrame, name: str) -> DataFrame:
+def load_fact_table(valid: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
     """Append valid processed sales to the fact table; return the rejected over-long rows.
 
     Columns are matched by name (``is_valid`` and any other extra column are
     dropped) and a row with a too-long text value is rejected whole, never
-    truncated.
+    truncated.  With the table's number of ``buckets`` given, each bucket is
+    written by one task as one file, instead of by every task.
     """
     ok, rejected = split_by_text_limits(valid)
+    ok = ok.repartition(buckets, "sale_date") if buckets else ok
     ok.select(*FACT_TABLE_COLUMNS).write.insertInto(name)
     return rejected
 

@@ -31,7 +31,6 @@ day folders the batch touched are recomputed from the processed output
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,20 +88,14 @@ def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partitio
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def _days_filter(days: list[tuple[int, int, int]]) -> Column:
-    """A filter on the partition columns selecting the given day folders.
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Only the named partition folders of the table under ``root``; no other is listed."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", root).parquet(*[f"{root}/{folder}" for folder in folders])
 
-    Days are grouped by month, so the expression grows with the months a
-    batch touches; Spark applies it as a partition filter.
-    """
-    by_month: dict[tuple[int, int], list[int]] = {}
-    for y, m, d in days:
-        by_month.setdefault((y, m), []).append(d)
-    terms = [
-        (F.col("year") == y) & (F.col("month") == m) & F.col("day").isin(sorted(ds))
-        for (y, m), ds in sorted(by_month.items())
-    ]
-    return reduce(lambda a, b: a | b, terms)
+
+def _day_folder(day: tuple[int | None, ...]) -> str:
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}" for name, part in zip(PARTITION_COLUMNS, day))
 
 
 def _bucket_of(path: str) -> Column:
@@ -137,7 +130,14 @@ class SalesBatchWriter:
         return f"{self.out_root}/daily_summary"
 
     def prepare(self, spark: SparkSession) -> None:
-        _ensure_table(spark, self.registry_path, REGISTRY_SCHEMA, ["path_bucket", "batch_id"])
+        # An empty entry per bucket, so that every bucket's folder can be read by name.
+        buckets = spark.range(REGISTRY_BUCKETS).select(
+            F.lit(None).cast("string").alias("file_path"),
+            F.lit(None).cast("timestamp").alias("delivery_start"),
+            F.col("id").cast("int").alias("path_bucket"),
+            F.lit(-1).cast("long").alias("batch_id"),
+        )
+        _overwrite_partitions(buckets, self.registry_path, ["path_bucket", "batch_id"])
         _ensure_table(spark, self.counts_path, COUNT_SCHEMA, ["batch_id"])
 
     def accepted_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -159,10 +159,8 @@ class SalesBatchWriter:
         buckets = [r[0] for r in lines.select("path_bucket").distinct().collect()]
         if not buckets:
             return lines.limit(0).select("file_path", "line_no", "line", "landed_at")
-        known = (
-            spark.read.schema(REGISTRY_SCHEMA)
-            .parquet(self.registry_path)
-            .filter((F.col("batch_id") <= batch_id) & F.col("path_bucket").isin(buckets))
+        known = _read_folders(spark, self.registry_path, [f"path_bucket={b}" for b in buckets], REGISTRY_SCHEMA).filter(
+            F.col("batch_id") <= batch_id
         )
         windows = (
             known.join(lines.select("file_path").distinct(), "file_path", "left_semi")
@@ -227,7 +225,7 @@ class SalesBatchWriter:
         if not touched:
             return
         spark = batch_valid.sparkSession
-        days = spark.read.parquet(self.processed_path).filter(_days_filter(touched))
+        days = _read_folders(spark, self.processed_path, [_day_folder(day) for day in touched])
         _overwrite_partitions(daily_summary(days), self.summary_path, PARTITION_COLUMNS)
 
 
