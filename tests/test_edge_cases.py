@@ -107,8 +107,8 @@ def test_consistency_checks(valid):
     assert got == {"Invalid amounts": 1, "Future dates": 1}
 
 
-def test_data_quality_report(enriched):
-    got = {r["check_name"]: r["issue_count"] for r in quality.data_quality_report(enriched.drop("processing_timestamp"), AS_OF).collect()}
+def test_data_quality_report(spark):
+    got = {r["check_name"]: r["issue_count"] for r in quality.data_quality_report(edge_records(spark), AS_OF).collect()}
     assert got == {
         "missing_sale_id": 1,
         "bad_amount": 3,
