@@ -89,7 +89,7 @@ class FilterCascade:
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as ``rule`` and ``verdict``; null if none does."""
-    chosen = F.lit(None)
+    chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
     for name, start, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(start)
         chosen = F.when(fits, F.struct(F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(chosen)

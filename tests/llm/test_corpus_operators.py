@@ -213,3 +213,12 @@ def test_pipeline_stages(spark, docs, tmp_path):
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, mixing.mix_counts, personal_data.find_personal_data])
 def test_no_documents(docs, operator):
     assert operator(docs.limit(0)).isEmpty()
+
+
+def test_no_rows_in_other_tables(spark, docs):
+    none = docs.limit(0)
+    assert language_model.score_texts(none, F.lit(True)).isEmpty()
+    assert pieces.encode_documents(none, pieces.PieceModel.load()).isEmpty()
+    assert url_filter.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), F.lit(True)).isEmpty()
+    assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+    assert chat.format_chats(spark.createDataFrame([], f"conv_id long, turn long, role string, parts array<{chat.PART}>")).isEmpty()
