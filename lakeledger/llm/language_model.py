@@ -98,11 +98,11 @@ class _Grams:
         self.keys = {1: words, 2: pairs}
         self.trains = np.repeat(np.array(row["trains"], bool), self.lengths)
 
-    def ranges(self, order: int, count: int) -> np.ndarray:
-        """Where each of ``count`` equal ranges of the key space begins among the keys, and the end."""
-        step = (1 << 64) // count
-        borders = np.array([i * step for i in range(1, count)], np.uint64)
-        return np.concatenate([[0], np.searchsorted(self.keys[order], borders), [len(self.keys[order])]])
+    def ranges(self, order: int, count: int) -> Iterator[tuple[int, int, int]]:
+        """Those of ``count`` equal ranges of the key space that hold keys: their number, first key and end."""
+        number = np.minimum(self.keys[order] // np.uint64(((1 << 64) - 1) // count), np.uint64(count - 1))
+        held, first = np.unique(number, return_index=True)
+        return zip(held.tolist(), first.tolist(), [*first[1:].tolist(), len(number)])
 
 
 def _requests(count: int):
@@ -112,12 +112,9 @@ def _requests(count: int):
                 grams, rows = _Grams(row), []
                 for order, places in ((1, grams.word), (2, grams.pair)):
                     seen = np.bincount(places[grams.trains], minlength=len(grams.keys[order])).astype(np.uint32)
-                    borders = grams.ranges(order, count)
-                    for i in range(count):
-                        a, b = borders[i : i + 2]
-                        if b > a:
-                            keys = np.diff(grams.keys[order][a:b], prepend=np.uint64(0))
-                            rows.append((row["chunk"], order, i, b - a, _pack(keys), _pack(seen[a:b])))
+                    for i, a, b in grams.ranges(order, count):
+                        keys = np.diff(grams.keys[order][a:b], prepend=np.uint64(0))
+                        rows.append((row["chunk"], order, i, b - a, _pack(keys), _pack(seen[a:b])))
                 names = ["chunk", "gram", "range", "size", "keys", "seen"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 

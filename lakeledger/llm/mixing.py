@@ -172,11 +172,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block_w
     narrow = staged(sizes.select("doc_id", "source", size.alias("size")), "mix-sizes")
     targets = staged(source_targets(narrow, weights), "mix-targets")
     placed = place_documents(sizes.withColumn("size", size))
-    piece = _pieces(placed, block_words)
-    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "slot").hint("merge")
+    # A text that lies in several blocks is split into its words once, before its pieces are told apart.
     words = F.regexp_extract_all("row.text", F.lit(rf"([\x20\x09-\x0D]*{WORD}(?:[\x20\x09-\x0D]+$)?)"), 1)
+    parted = F.floor(F.col("start") / block_words) < F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    piece = _pieces(placed.withColumn("words", F.when(parted, words)), block_words)
+    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "slot").hint("merge")
     text = F.when((F.col("low") == 0) & (F.col("high") == F.col("size")), F.col("row.text")).otherwise(
-        F.array_join(F.slice(words, (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int")), "")
+        F.array_join(F.slice("words", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int")), "")
     )
     cut = piece.select("source", "block", "row", text.alias("piece"))
     mixed = cut.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
