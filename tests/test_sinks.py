@@ -15,6 +15,7 @@ ODD_ROWS = [
     ("A1", " spaced ", 'quote "q", comma', 1, 2.5, 2.5, "Ünïcode", None, "2024-01-01", "2024-01-01T10:00:00.123456", 2024, 1, 5),
     (None, None, None, None, None, None, None, None, None, None, 2024, 12, 31),
     ("A3", "x" * 60, "p", 3, 1.1, 3.3, "r", "Cash", "2024-13-01", "bad", 2025, 2, 1),
+    ("", "two\nlines", 'a "b"\r\nc,', 1, 1.0, 1.0, "", None, "", "\\", 2025, 2, 2),
 ]
 
 
@@ -30,7 +31,7 @@ def test_land_raw_files_round_trip(spark):
     # Landing one day again replaces that day only.
     sinks.land_raw_files(df.filter("day = 5").limit(1), f"{root}/json", f"{root}/csv")
     again = sinks.read_landed_json(spark, f"{root}/json")
-    assert again.count() == 3
+    assert again.count() == len(ODD_ROWS) - 1
     assert again.filter("day = 5").count() == 1
 
 
