@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.operators import customers, quality, recommend, refunds, reports, scores, storage
+from lakeledger.operators import customers, forecast, quality, recommend, refunds, reports, scores, storage
 from lakeledger.operators import enrich as enrichment
 from lakeledger.operators.enrich import conform_types, invalid_rows
 from lakeledger.operators.enrich import deduplicate_sales as dedupe
@@ -221,6 +221,11 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.customer_rfm_scores(_valid(spark, data_dir), REPORT_DATE)
 
 
+def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = dedupe(read_table(spark, data_dir, "sale_records")).filter("total_amount > 0")
+    return forecast.forecast_revenue(current, REPORT_DATE)
+
+
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_products(_valid(spark, data_dir))
 
