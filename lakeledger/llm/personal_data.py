@@ -5,7 +5,7 @@ that are written out.  Elsewhere in the same document the same number or name
 may stand in another form, such as a phone number without its country code.
 The field has a variable for every word that may be such a mention.  Words
 side by side share a potential, and so do distant words that agree in their
-digits or in an address's name; messages pass along both until the labels of
+digits, however these are spaced, or in an address's name; messages pass along both until the labels of
 the document agree.  What the patterns found is fixed, and only words that
 hang together with it are looked at, so a document without any stays clean.
 """
@@ -90,12 +90,76 @@ def _shape(word: str) -> np.ndarray:
     return np.array([1, *counts, "@" in word, "." in word.strip("."), word.count(".") >= 3, "-" in word, "(" in word, "+" in word], float)
 
 
-def _keys(word: str, names: set[str]) -> set[str]:
-    """What links a word with distant ones."""
-    digits = "".join(c for c in word if c.isdigit() and c.isascii())
-    keys = {digits[-LINK_DIGITS:]} if len(digits) >= LINK_DIGITS else set()
-    name = word.strip(".,;:!?()<>[]\"'").partition("@")[0].lower()
-    return keys | {name} if name in names else keys
+def _digits(text: str) -> str:
+    return "".join(c for c in text if c.isdigit() and c.isascii())
+
+
+def _numbers(text: str, words: list[re.Match], within: list[Span | None]) -> Iterator[tuple[int, int, str]]:
+    """Numbers of ``LINK_DIGITS`` digits or more, by each word that may end one: the first word needed, the last, the digits.
+
+    A number may be written with blanks, but doesn't go on across the border of a span.
+    """
+    digits = [_digits(m[0]) for m in words]
+    for last, number in enumerate(digits):
+        first = last
+        while number and len(number) < LINK_DIGITS and _goes_on(text, words, within, first):
+            first -= 1
+            number = digits[first] + number
+        if len(number) >= LINK_DIGITS:
+            yield first, last, number
+
+
+def _goes_on(text: str, words: list[re.Match], within: list[Span | None], i: int) -> bool:
+    """Whether word ``i`` may go on with a number that the word before it began."""
+    if not i or within[i - 1] != within[i] or text[words[i - 1].end() : words[i].start()].strip():
+        return False
+    return not any(c.isalpha() or c == "@" for c in words[i - 1][0] + words[i][0])
+
+
+def _begins(text: str, words: list[re.Match], within: list[Span | None], first: int, number: str, whole: str) -> int:
+    """The word that a number begins with if it is ``whole`` written in another form: zeros may stand for its first digits."""
+    while whole.endswith(number) and _goes_on(text, words, within, first):
+        more = _digits(words[first - 1][0])
+        if not more or not whole[: len(whole) - len(number)].endswith(more.lstrip("0")):
+            break
+        first, number = first - 1, more + number
+    return first
+
+
+def _candidates(text: str, base: list[Span]) -> tuple[list[re.Match], list[int], dict[str, list[int]], set[int]]:
+    """Words that may be mentions, their label if a pattern found them, those that agree, and where another number begins."""
+    names = {n for a, k, b in base if k == 0 and len(n := text[a:b].partition("@")[0].lower()) >= LINK_LETTERS}
+    words, within, groups = [], [], defaultdict(list)
+    spans = iter([*base, (len(text) + 1, 0, len(text) + 1)])
+    span, reach = next(spans), []
+    for m in _WORD.finditer(text):
+        while span[0] < m.end():
+            reach.append(span)
+            span = next(spans)
+        reach = [s for s in reach if s[2] > m.start()]
+        if reach or _MARKED.search(m[0]) or m[0].strip(".,;:!?()<>[]\"'").lower() in names:
+            if (name := m[0].strip(".,;:!?()<>[]\"'").partition("@")[0].lower()) in names:
+                groups[name].append(len(words))
+            words.append(m)
+            within.append(reach[0] if reach else None)
+    fixed = [s[1] + 1 if s else 0 for s in within]
+    numbers = list(_numbers(text, words, within))
+    known = defaultdict(set)
+    for _, last, number in numbers:
+        if fixed[last]:
+            known[number[-LINK_DIGITS:]].add(_digits(text[within[last][0] : words[last].end()]))
+    borders, inside = set(), set()  # words that begin something new, and that go on with a linked number
+    for first, last, number in numbers:
+        if wholes := known.get(key := number[-LINK_DIGITS:]):
+            if not fixed[last]:
+                first = min(_begins(text, words, within, first, number, whole) for whole in wholes)
+                borders.add(last + 1)
+                if first and len(_digits(text[words[first - 1].start() : words[last].end()])) > max(map(len, wholes)):
+                    borders.add(first)
+            groups[key] += range(first, last + 1)
+            inside.update(range(first + 1, last + 1))
+    borders -= inside
+    return words, fixed, {key: sorted(set(g)) for key, g in groups.items()}, borders
 
 
 @dataclass(frozen=True)
@@ -110,20 +174,7 @@ class MentionField:
         """The spans that the field adds to those of the patterns."""
         if not base:
             return []
-        names = {n for a, k, b in base if k == 0 and len(n := text[a:b].partition("@")[0].lower()) >= LINK_LETTERS}
-        words, fixed, groups = [], [], defaultdict(list)
-        spans = iter([*base, (len(text) + 1, 0, len(text) + 1)])
-        span, reach = next(spans), []
-        for m in _WORD.finditer(text):
-            while span[0] < m.end():
-                reach.append(span)
-                span = next(spans)
-            reach = [s for s in reach if s[2] > m.start()]
-            if reach or _MARKED.search(m[0]) or m[0].strip(".,;:!?()<>[]\"'").lower() in names:
-                for key in _keys(m[0], names):
-                    groups[key].append(len(words))
-                words.append(m)
-                fixed.append(reach[0][1] + 1 if reach else 0)
+        words, fixed, groups, borders = _candidates(text, base)
         skips = [g for g in groups.values() if any(fixed[i] for i in g) and not all(fixed[i] for i in g)]
         if not skips:
             return []
@@ -140,7 +191,7 @@ class MentionField:
             for i in order:
                 j = i - 1 if order.step > 0 else i + 1
                 between = text[min(words[i].end(), words[j].end()) : max(words[i].start(), words[j].start())]
-                if j in near and not fixed[j] and likely[i].argmax() == likely[j].argmax() and not between.strip():
+                if j in near and not fixed[j] and max(i, j) not in borders and likely[i].argmax() == likely[j].argmax() and not between.strip():
                     near.add(i)
         added: list[Span] = []
         for i in sorted(near):
@@ -149,7 +200,7 @@ class MentionField:
                 continue
             start = words[i].start() + len(words[i][0]) - len(words[i][0].lstrip(".,;:!?<>[]\"'"))
             end = words[i].end() - len(words[i][0]) + len(words[i][0].rstrip(".,;:!?<>[]\"'"))
-            if added and added[-1][1] == kind - 1 and not text[added[-1][2] : start].strip():
+            if added and i not in borders and added[-1][1] == kind - 1 and not text[added[-1][2] : start].strip():
                 added[-1] = (added[-1][0], kind - 1, end)
             elif start < end:
                 added.append((start, kind - 1, end))
@@ -187,10 +238,17 @@ def fit_field(texts: list[str]) -> MentionField:
     shapes, labels, beside = [], [], np.ones((size, size))
     agree = differ = 1.0
     for text in texts:
-        base, before, same = pattern_spans(text), None, defaultdict(list)
-        for m in _WORD.finditer(text) if base else ():
-            label = next((k + 1 for a, k, b in base if a < m.end() and b > m.start()), 0)
-            if not label and not _MARKED.search(m[0]):
+        if not (base := pattern_spans(text)):
+            continue
+        words, fixed, groups, _ = _candidates(text, base)
+        # What repeats a find in another form is no example of a word that means nothing.
+        missed = {i for g in groups.values() if any(fixed[i] for i in g) for i in g if not fixed[i]}
+        before, end, same = None, 0, defaultdict(list)
+        for i, (m, label) in enumerate(zip(words, fixed)):
+            if text[end : m.start()].strip():
+                before = None
+            end = m.end()
+            if i in missed:
                 before = None
                 continue
             shapes.append(_shape(m[0]))
@@ -198,7 +256,7 @@ def fit_field(texts: list[str]) -> MentionField:
             if before is not None:
                 beside[before, label] += 1
             before = label
-            for key in _keys(m[0], set()):
+            for key in {digits[-LINK_DIGITS:]} if len(digits := _digits(m[0])) >= LINK_DIGITS else ():
                 agree += sum(label == x for x in same[key][-8:])
                 differ += sum(label != x for x in same[key][-8:])
                 same[key].append(label)
@@ -222,7 +280,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    known = rows.filter(F.col("text").rlike("[0-9]{7}|@|[0-9]-[0-9]") & (F.length("text") <= SAMPLE_LENGTH)).select("doc_id", F.xxhash64("doc_id").alias("order"))
+    known = rows.filter(F.col("text").rlike("[0-9]{7}|@|[0-9]-[0-9]|[+][0-9]") & (F.length("text") <= SAMPLE_LENGTH)).select("doc_id", F.xxhash64("doc_id").alias("order"))
     sample = known.orderBy("order", "doc_id").limit(SAMPLE).select("doc_id").distinct()
     picked = rows.filter(F.length("text") <= SAMPLE_LENGTH).join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text")
     field = fit_field([r.text for r in picked.collect()])

@@ -153,6 +153,22 @@ def test_personal_data(spark):
     assert found[2].spans == found[3].spans == "" and found[2].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_later_mentions_of_numbers_with_blanks(spark):
+    # Numbers are made up.
+    later = {
+        "Call +44 20 7946 0958 or, from here, 020 7946 0958 today.": ["020 7946 0958"],
+        "+1 (389) 555-5010, later 389 555 5010.": ["389 555 5010"],
+        "+1 (389) 555-5010, later (389) 555-5010.": ["(389) 555-5010"],
+        "In 2024 389 555 5010 2 times, then +1 389 555 5010, not 389 555 6010": ["389 555 5010"],
+    }
+    docs = spark.createDataFrame(list(enumerate(later)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        text = list(later)[r.doc_id]
+        base = personal_data.spans_text(personal_data.pattern_spans(text)).split(",")
+        added = [s.split(":") for s in r.spans.split(",") if s not in base]
+        assert [(kind, text[int(a) : int(b)]) for kind, a, b in added] == [("phone", t) for t in later[text]]
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))
