@@ -101,16 +101,31 @@ def test_language_model(docs, rows):
     tokens = [(i, [*words_of(t), None]) for i, t, *_ in rows]
     single = Counter(w for i, ws in tokens if i % 3 for w in ws)
     pair = Counter(p for i, ws in tokens if i % 3 for p in zip([None, *ws], ws))
-    total, prior = sum(single.values()), language_model.PRIOR
+    triple = Counter(t for i, ws in tokens if i % 3 for t in zip([None, *ws], ws, ws[1:]))
+    after_one, after_two = Counter(h for h, _ in pair), Counter(t[:2] for t in triple)
+    total = sum(single.values())
     chance = lambda w: (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
     text = dict(tokens)
+
+    def step(g, h, w):
+        by_one = (pair[h, w] + after_one[h] * chance(w)) / (single[h] + after_one[h]) if single[h] else chance(w)
+        return (triple[g, h, w] + after_two[g, h] * by_one) / (pair[g, h] + after_two[g, h]) if h and pair[g, h] else by_one
+
     for r in found:
         ws = text[r.doc_id]
-        score = sum(math.log10((pair[h, w] + prior * chance(w)) / (single[h] + prior)) for h, w in zip([None, *ws], ws))
+        score = sum(math.log10(step(*t)) for t in zip([None, None, *ws], [None, *ws], ws))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(single[w] > 0 for w in ws), total)
         assert r.base_score == pytest.approx(sum(math.log10(chance(w)) for w in ws)) and r.score == pytest.approx(score)
 
 
+def test_language_model_knows_repeated_passages(spark):
+    texts = ["one two three"] * 50 + ["four two five"] * 50 + [f"{w} {w}" for w in "abcdefghij"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "one two three", "one two five"])), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < len(texts)).collect()}
+    # Both texts begin alike; the third word depends on the first one.
+    assert found[len(texts)] > math.log10(0.35) and found[len(texts)] - found[len(texts) + 1] > 1.5
+
+
 def test_pieces_decode(docs, rows):
     model = pieces.PieceModel.load()
     found = pieces.encode_documents(docs, model).collect()
