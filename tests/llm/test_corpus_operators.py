@@ -75,6 +75,13 @@ def test_near_duplicates(docs, rows, words, percent, block, monkeypatch):
     assert sorted(left) == sorted(set(component.values()))
 
 
+def test_near_duplicates_with_one_id_for_several_texts(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("a") + " tail"), (2, text("b")), (2, text("c")), (3, text("d")), (3, text("d"))]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == 4 and {r.text.split()[0] for r in left} == {"a0", "b0", "c0", "d0"}
+
+
 def test_mix_meets_targets_and_repeats(docs, rows):
     found = mixing.mix_counts(docs, block_words=4).collect()
     assert len(found) == len(rows) and sum(r["size"] for r in found) == sum(len(WORD.findall(t or "")) for _, t, *_ in rows)
