@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import exact_dedup, language_model, mixing, near_dedup, personal_data, pieces, quality, url_filter, vectors
+from lakeledger.llm import (
+    clusters, exact_dedup, filter_audit, language_model, mixing, near_dedup, personal_data, pieces, quality, toxicity, url_filter, vectors,
+)
 from lakeledger.session import read_table
 
 #: Urls that are judged by name, whatever the host list says.
@@ -70,3 +72,22 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email and network addresses, card and phone numbers in every document, with their places."""
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters, with their distances to the centroids."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from three quarters of the labels; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    machine = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(machine)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
