@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTERS = "ABCDE"
-#: Texts in the sample per range, bytes of text in a range, and characters of a sampled text that may part ranges.
-SAMPLE_PER_RANGE, RANGE_BYTES, LONGEST_PREFIX = 30, 16 << 20, 256
+#: Bytes of text in a task, at most, and ranges that it holds on average; there are as many tasks as in any shuffle at least.
+TASK_BYTES, TASK_RANGES = 64 << 20, 3
+#: Texts in the sample per range, and characters of a sampled text that may part ranges.
+SAMPLE_PER_RANGE, LONGEST_PREFIX = 10, 256
 _CAPITALS, _SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 #: What a character has beyond its first byte.
 _FOLLOWING_BYTES = bytes(range(0x80, 0xC0))
@@ -104,10 +106,14 @@ _JUDGED = pa.schema([("doc_id", pa.int64()), ("part", pa.string()), ("fails", pa
 _HELD = pa.schema([*_JUDGED, ("range", pa.int64()), ("text", pa.binary())])
 
 
-def _range_ends(docs: DataFrame) -> list[bytes]:
-    """Prefixes that part the texts into ranges of about ``RANGE_BYTES``; a crowded one comes several times."""
-    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    share = SAMPLE_PER_RANGE * (size / RANGE_BYTES) / max(rows, 1)
+def _tasks(docs: DataFrame) -> int:
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return max(size // TASK_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _range_ends(docs: DataFrame, ranges: int) -> list[bytes]:
+    """Prefixes that part the texts into about ``ranges`` of equal size; a crowded one comes several times."""
+    share = SAMPLE_PER_RANGE * ranges / max(docs.count(), 1)
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     heads = sample.select(F.substring("text", 1, LONGEST_PREFIX).cast("binary").alias("head"), F.xxhash64("text").alias("hash")).distinct()
 
@@ -176,9 +182,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     text, part = F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), part.alias("part"), text.alias("text"))
-    ends = _range_ends(rows)
+    tasks = _tasks(rows)
+    ends = _range_ends(rows, tasks * TASK_RANGES)
     held = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(_before_travel(ends), "doc_id long, part string, fails string, range long, text binary")
-    return held.repartition(len(ends) + 1, "range").mapInArrow(_with_copies, "doc_id long, part string, fails string")
+    return held.repartition(tasks, "range").mapInArrow(_with_copies, "doc_id long, part string, fails string")
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -57,9 +57,9 @@ def one_by_one(rows, quality, toxic):
     return {key: (*counts, shapley[key[0], key[1][key[2] - 1]]) for key, counts in result.items()}
 
 
-@pytest.mark.parametrize("range_bytes", [1 << 24, 2000])
-def test_audit_as_one_by_one(spark, rows, range_bytes, monkeypatch):
-    monkeypatch.setattr(filter_audit, "RANGE_BYTES", range_bytes)  # small ranges part the texts into many tries
+@pytest.mark.parametrize("task_bytes", [1 << 26, 4000])
+def test_audit_as_one_by_one(spark, rows, task_bytes, monkeypatch):
+    monkeypatch.setattr(filter_audit, "TASK_BYTES", task_bytes)  # small tasks part the texts into many tries
     monkeypatch.setattr(filter_audit, "SAMPLE_PER_RANGE", 2)
     labels = [(i, i % 2, int(i % 5 == 0)) for i in range(0, 150, 3)] + [(1, None, None), (None, 1, 1), (0, 0, 1)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
