@@ -97,27 +97,29 @@ def fit_machine(documents: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -
     only, all texts score alike.
     """
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    flat = np.concatenate([np.zeros(0, np.int64), *documents])
-    rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    seen = np.bincount(flat, minlength=1 << TERM_BITS)
-    expected = seen * rate
-    sure = (np.bincount(flat, toxic[rows], 1 << TERM_BITS) - expected) ** 2 / (expected * (1 - rate) + 1)
-    terms = np.flatnonzero((seen >= 5) & (sure >= 4)) if 0 < toxic.sum() < len(toxic) else np.zeros(0, np.int64)
+    # One document at a time: all their terms side by side would fill the memory.
+    seen, marked = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for document, label in zip(documents, toxic):
+        seen[document] += 1
+        marked[document] += int(label)
+    often = np.flatnonzero(seen >= 5 if 0 < toxic.sum() < len(toxic) else seen < 0)
+    expected = seen[often] * rate
+    sure = (marked[often] - expected) ** 2 / (expected * (1 - rate) + 1)
+    terms, sure = often[sure >= 4], sure[sure >= 4]
     rng = np.random.default_rng(seed)
-    values, weights = sure[terms] / (sure[terms] + 25), np.zeros(len(terms))
+    values, weights = sure / (sure + 25), np.zeros(len(terms))
     machine = FactorizationMachine(float(np.log(rate / (1 - rate))), terms, values, weights, rng.normal(0, 0.01, (len(terms), FACTORS)))
-    rows, at = machine.known(rows, flat)
-    ends = np.searchsorted(rows, np.arange(len(documents) + 1))
+    places = [machine.known(document, document)[1] for document in documents]
     spent, spent_vectors = np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)
     for _ in range(PASSES if len(terms) else 0):
         order = rng.permutation(len(documents))
         for low in range(0, len(order), STEP_ROWS):
             batch = order[low : low + STEP_ROWS]
-            places = np.concatenate([at[ends[i] : ends[i + 1]] for i in batch])
-            of = np.repeat(np.arange(len(batch)), ends[batch + 1] - ends[batch])
-            strength, total, added = machine.sums(len(batch), of, places)
-            pull = (_chance(strength) - toxic[batch])[of] * values[places]
-            used, place = np.unique(places, return_inverse=True)
+            at = np.concatenate([places[i] for i in batch])
+            of = np.repeat(np.arange(len(batch)), [len(places[i]) for i in batch])
+            strength, total, added = machine.sums(len(batch), of, at)
+            pull = (_chance(strength) - toxic[batch])[of] * values[at]
+            used, place = np.unique(at, return_inverse=True)
             slope = np.bincount(place, pull, len(used)) + 1e-3 * len(batch) * weights[used]
             spent[used] += slope**2
             weights[used] -= STEP * slope / np.sqrt(spent[used])
@@ -151,7 +153,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: F.Column | No
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = rows.mapInArrow(described, "doc_id long, toxic long, terms array<int>").orderBy(*order, F.xxhash64("terms")).limit(SAMPLE).toPandas()
-    return fit_machine([np.asarray(t, np.int64) for t in found["terms"]], (found["toxic"].to_numpy() == 1).astype(float))
+    return fit_machine(list(found["terms"]), (found["toxic"].to_numpy() == 1).astype(float))
 
 
 def toxicity_score(machine: FactorizationMachine) -> Callable[..., F.Column]:
