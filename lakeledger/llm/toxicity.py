@@ -152,8 +152,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: F.Column | No
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = rows.mapInArrow(described, "doc_id long, toxic long, terms array<int>").orderBy(*order, F.xxhash64("terms")).limit(SAMPLE).toPandas()
-    return fit_machine(list(found["terms"]), (found["toxic"].to_numpy() == 1).astype(float))
+    found = rows.mapInArrow(described, "doc_id long, toxic long, terms array<int>").orderBy(*order, F.xxhash64("terms")).limit(SAMPLE).toArrow()
+    terms = [row.values.to_numpy() for chunk in found["terms"].chunks for row in chunk]
+    return fit_machine(terms, (found["toxic"].to_numpy() == 1).astype(float))
 
 
 def toxicity_score(machine: FactorizationMachine) -> Callable[..., F.Column]:
