@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.llm.tables import staged
+from lakeledger.llm.wordhash import freeing
 
 #: Bytes of a text that sort it before its digest does.
 SORT_PREFIX = 64
@@ -119,7 +120,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     found = staged(
         _by_content(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
-            _groups,
+            freeing(_groups),
             "doc_id long, digest binary, keep_id long, group_size long, leads boolean, part long, opens boolean",
         ),
         "content-order",
@@ -143,7 +144,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
             T.StructField("opens", T.BooleanType()),
         ]
     )
-    found = staged(_by_content(docs).mapInArrow(_leaders, kind), "content-leaders")
+    found = staged(_by_content(docs).mapInArrow(freeing(_leaders), kind), "content-leaders")
     spanning = _spanning(found.withColumn("all_keep", F.lit(None)))
     return (
         found.join(spanning, "digest", "left")

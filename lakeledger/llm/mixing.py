@@ -136,51 +136,61 @@ def mix_counts(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block_word
     """How much of each document a mix of ``docs(doc_id, text, source)`` takes.
 
     One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``
-    (of its source) and ``taken``, in words, repeats counted.  Null is a source
+    (of its source) and ``taken``, in words, repeats counted, and the
+    ``first_shard`` of the mix that has some of it, else null.  Null is a source
     like any other.  Rows that repeat an id are separate documents.  Texts
     without words are taken 0 times; no rows give no rows.
     """
     sizes = staged(sized(docs), "mix-sizes")
     placed = staged(place_documents(sizes), "mix-places")
     targets = staged(source_targets(sizes, weights), "mix-targets")
-    often = draw_slots(targets, block_words).groupBy("source", "block").agg(F.count("*").alias("times"))
+    often = draw_slots(targets, block_words).groupBy("source", "block").agg(F.count("*").alias("times"), F.min("shard").alias("shard"))
     # Spark takes this for as small as the targets it comes from, and would broadcast it.
-    often = often.select(F.col("source").alias("of"), F.col("block").alias("at"), "times").hint("merge")
+    often = often.select(F.col("source").alias("of"), F.col("block").alias("at"), "times", "shard").hint("merge")
     piece = _pieces(placed, block_words)
     words = F.coalesce("times", F.lit(0)) * (F.col("high") - F.col("low"))
     taken = (
         piece.join(often, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left")
         .groupBy("doc_id", "source", "start", "size")
-        .agg(F.sum(words).alias("taken"))
-        .select("doc_id", "source", "size", "taken")
+        .agg(F.sum(words).alias("taken"), F.min("shard").alias("first_shard"))
+        .select("doc_id", "source", "size", "taken", "first_shard")
     )
-    rows = taken.union(placed.filter("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long")))
+    nothing = placed.filter("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long"), F.lit(None).cast("long"))
+    rows = taken.union(nothing)
     target = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return rows.join(target, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "size", "source_size", "target", "taken")
+    return rows.join(target, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", "taken", "first_shard"
+    )
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block_words: int = 2048) -> DataFrame:
     """The mixed corpus: a row with the columns of ``docs`` for every piece of a document that a slot holds.
 
     ``text`` is the piece with its own white space, ``n_chars`` its length if
-    there is such a column; the other columns are the document's.  A document
-    shorter than a block mostly stays whole.  Texts without words give no rows.
+    there is such a column; the other columns are the document's.  ``shard``,
+    in place of a column of that name, is the output shard that the slot is in.
+    A document shorter than a block mostly stays whole.  Texts without words
+    give no rows.
     """
-    names = docs.columns
-    sizes = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
-    narrow = staged(sizes.select("doc_id", "source", size.alias("size")), "mix-sizes")
-    targets = staged(source_targets(narrow, weights), "mix-targets")
-    placed = place_documents(sizes.withColumn("size", size))
-    # A text that lies in several blocks is split into its words once, before its pieces are told apart.
+    names = [c for c in docs.columns if c != "shard"]
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    row = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
+    # Written rows keep their numbers, so the mix is worked out on these alone and each text travels once.
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("number"), size.alias("size"), row), "mix-texts")
+    placed = staged(place_documents(rows.select("row.doc_id", "row.source", "size", "number")), "mix-places")
+    targets = staged(source_targets(placed, weights), "mix-targets")
+    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "shard").hint("merge")
+    held = _pieces(placed, block_words).join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+    taken = held.groupBy("number").agg(F.collect_list(F.struct("shard", "low", "high")).alias("pieces"))
+    # A text of which any part is taken is split into its words once.
     words = F.regexp_extract_all("row.text", F.lit(rf"([\x20\x09-\x0D]*{WORD}(?:[\x20\x09-\x0D]+$)?)"), 1)
-    parted = F.floor(F.col("start") / block_words) < F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    piece = _pieces(placed.withColumn("words", F.when(parted, words)), block_words)
-    slots = draw_slots(targets, block_words).select(F.col("source").alias("of"), F.col("block").alias("at"), "slot").hint("merge")
-    text = F.when((F.col("low") == 0) & (F.col("high") == F.col("size")), F.col("row.text")).otherwise(
-        F.array_join(F.slice("words", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int")), "")
+    parted = F.exists("pieces", lambda p: p["high"] - p["low"] < F.col("size"))
+    joined = rows.join(taken.hint("shuffle_hash"), "number").withColumn("words", F.when(parted, words))
+    piece = joined.select("row", "size", "words", F.explode("pieces").alias("piece"))
+    low, high = F.col("piece.low"), F.col("piece.high")
+    text = F.when(high - low == F.col("size"), F.col("row.text")).otherwise(
+        F.array_join(F.slice("words", (low + 1).cast("int"), (high - low).cast("int")), "")
     )
-    cut = piece.select("source", "block", "row", text.alias("piece"))
-    mixed = cut.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
-    own = {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
-    return mixed.select(*[own.get(c, F.col(f"row.`{c}`")).alias(c) for c in names])
+    mixed = piece.select("row", F.col("piece.shard").alias("shard"), text.alias("text"))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*[own.get(c, F.col(f"row.`{c}`")).alias(c) for c in names], "shard")

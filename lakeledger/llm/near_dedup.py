@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from lakeledger.llm.graph import connected_components, local_components
 from lakeledger.llm.tables import broadcast_if_small, hash_bucket, keep_documents, staged
-from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
+from lakeledger.llm.wordhash import freeing, hash_words, mix, slices, text_bytes
 
 #: Minimum hashes in a chunk, bits kept of each, and the chance to miss a pair just at the threshold.
 CHUNK, BITS, MISS = 6, 16, 1e-4
@@ -146,7 +146,7 @@ def _blocks(weight: F.Column) -> F.Column:
 def _shingles_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """``members(rep, ...)`` with the ``shingles`` of the document that ``rep`` names."""
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members, "rep").select("text", *members.columns)
-    return texts.mapInArrow(_with_sets(words), T.StructType([*members.schema, T.StructField("shingles", T.BinaryType())]))
+    return texts.mapInArrow(freeing(_with_sets(words)), T.StructType([*members.schema, T.StructField("shingles", T.BinaryType())]))
 
 
 def _links_outside(docs: DataFrame, members: DataFrame, joined: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     signed = staged(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sign(words, chunks_for(percent / 100)), "doc_id long, n_shingles long, digest binary, keys array<long>"
+            freeing(_sign(words, chunks_for(percent / 100))), "doc_id long, n_shingles long, digest binary, keys array<long>"
         ),
         "signatures",
     )

@@ -31,7 +31,9 @@ from pyspark.sql import types as T
 _WORD = re.compile(r" *[^ ]+| +")
 _NONE = -1
 #: Remembered answers on two pieces side by side; beyond that, the memory starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
+#: A word shares its forward pass with the next one up to so many characters.
+_SHARED = 200
 _BESIDE: dict[str, dict[int, bool]] = defaultdict(dict)
 _TRIES: dict[str, dict] = {}
 
@@ -106,16 +108,16 @@ class PieceModel:
             _TRIES[self.name] = root
         return root
 
-    def encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
+    def encode_words(self, words: Iterable[str]) -> Iterator[array]:
         """The piece ids of each word, in the given order; sorted words are the fastest.
 
         Characters that no piece has become their UTF-8 bytes.
         """
         root, merges, known, size = self._trie(), self.merges, _BESIDE[self.name], len(self.spelled)
         # For each prefix length: the last piece, where it starts, the sum of scores, and the pieces that may go on.
-        last, start, total, open_, before = [_NONE], [0], [0.0], [[]], ""
+        last, start, total, open_, before = array("i", [_NONE]), array("q", [0]), array("d", [0.0]), [[]], ""
         for word in words:
-            same = len(os.path.commonprefix((word, before)))
+            same = len(os.path.commonprefix((word[:_SHARED], before[:_SHARED])))
             del last[same + 1 :], start[same + 1 :], total[same + 1 :], open_[same + 1 :]
             going = open_[same]
             for end in range(same + 1, len(word) + 1):
@@ -138,12 +140,13 @@ class PieceModel:
                 last.append(piece)
                 start.append(source)
                 total.append(best if piece != _NONE else total[end - 1] - 100.0)
-                open_.append(longer)
+                if end <= _SHARED:
+                    open_.append(longer)
                 going = longer
-            before, ids, end = word, [], len(word)
+            before, ids, end = word, array("i"), len(word)
             while end:
                 if last[end] == _NONE:
-                    ids += [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
+                    ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
                 else:
                     ids.append(last[end])
                 end = start[end]
@@ -190,6 +193,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
             yield from encoded_parts(batches)
         finally:
             gc.enable()
+            pa.default_memory_pool().release_unused()
 
     def encoded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -207,7 +211,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(encoded, schema)
 
 
-def _of_bytes(batch: pa.RecordBatch, most: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+def _of_bytes(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes each, to bound memory; a longer text is a part of its own."""
     rows = max(1, int(batch.num_rows * most // max(batch.nbytes, 1)))
     for low in range(0, batch.num_rows, rows):

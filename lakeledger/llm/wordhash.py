@@ -6,7 +6,7 @@ Words are runs of characters other than the ASCII white space 0x09-0x0D and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def freeing(mapped: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``mapped``, giving back the memory of its Arrow data at the end: an idle worker would keep it from the next job."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from mapped(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins and ends; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):

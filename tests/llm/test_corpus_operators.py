@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeledger.llm import chat, exact_dedup, language_model, mixing, near_dedup, personal_data, pieces, quality, url_filter, vectors
+from lakeledger.session import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,7 +96,39 @@ def test_mix_meets_targets_and_repeats(docs, rows):
     assert sorted(found) == sorted(mixing.mix_counts(docs.repartition(5), block_words=4).collect())
     whole = {i: t for i, t, *_ in rows}
     mixed = mixing.mix_documents(docs, block_words=16)
-    assert mixed.columns == docs.columns and all(r.text in whole[r.doc_id] for r in mixed.collect())
+    pieces_ = mixed.collect()
+    assert mixed.columns == [*docs.columns, "shard"] and all(r.text in whole[r.doc_id] for r in pieces_)
+    words = Counter()
+    for r in pieces_:
+        words[r.source] += len(WORD.findall(r.text))
+    size = {s: sum(len(WORD.findall(t or "")) for _, t, of, *_ in rows if of == s) for s in ("a", "b", None)}
+    target = targets_by_hand(size, (1, 2, 3))
+    assert sorted(by_source) == pytest.approx(sorted(target.values()))
+    assert all(abs(words[s] - target[s]) < 0.02 * target[s] + 48 for s in target)
+
+
+def targets_by_hand(size, weights):
+    """Share all words by weight; what a source can't take three times over goes to the others."""
+    weight = dict(zip(size, itertools.cycle(weights)))
+    target, left = {}, sum(size.values())
+    while True:
+        open_ = [s for s in size if s not in target]
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = [s for s in open_ if share[s] > 3 * size[s]]
+        if not full:
+            return target | share
+        for s in full:
+            target[s] = 3 * size[s]
+            left -= 3 * size[s]
+
+
+def test_mix_shards_hold_all_sources(spark):
+    """Each shard has a random sample of the mix, not a stretch of one source after another."""
+    rows = [(i, "w " * 64, "ab"[i % 2]) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_documents(docs, weights=(1, 2), block_words=64).groupBy("shard", "source").count().collect()
+    share = {shard: {r.source: r["count"] for r in found if r.shard == shard} for shard in range(2)}
+    assert all(abs(n["a"] / sum(n.values()) - 1 / 3) < 0.03 for n in share.values()) and share[0] != share[1]
 
 
 def test_permutation_is_one(spark):
@@ -140,6 +174,16 @@ def test_pieces_decode(docs, rows):
     assert all(r.decodes and model.decode(np.array(r.piece_ids, int)) == (text[r.doc_id] or "") for r in found)
 
 
+def test_pieces_are_those_of_the_sentencepiece_library(spark, sf0001):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    texts = [r.text for r in read_table(spark, sf0001, "documents").select("text").collect()]
+    texts += [" two  blanks ", "long" * 300 + " " + "long" * 400, "tab\tand\nline", "🎉é"]
+    model = pieces.PieceModel.load()
+    assert all(ids.tolist() == library.encode(text) for text, ids in zip(texts, model.encode(texts)))
+
+
 def test_unigram_pieces_have_the_best_sum():
     scores = {p: (i, s) for i, (p, s) in enumerate({" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -2.2, " a": -2.9, "bab": -4.9}.items())}
     spelled = [p.encode() for p in scores]
