@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents, or pieces of long ones, as often as the sources' weights ask for."""
-    return mixing.mix_documents(docs, weights=(1, 2, 3))
+    return mixing.mix_documents(docs, weights=(1, 2, 3)).drop("shard")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
