@@ -190,7 +190,11 @@ def deduplicate_sales(records: DataFrame) -> DataFrame:
     aggregation runs before the shuffle and a heavily repeated id never
     gathers its rows in one task.
     """
-    typed = conform_types(records, keep=("landed_at",))
+    return newest_versions(conform_types(records, keep=("landed_at",)))
+
+
+def newest_versions(typed: DataFrame) -> DataFrame:
+    """What :func:`deduplicate_sales` keeps of records that are typed already."""
     rest = [c for c in SALE_FIELDS if c != "sale_id"]
     # Rank key: latest landed_at first, then the remaining columns ascending
     # with NULLs last.  Encode "NULLs last, ascending" as (is_null, value)

@@ -9,13 +9,13 @@ ignored; corrections go through the batch job.
 
 Every micro-batch is handled by ``foreachBatch``:
 
-* the first lines of the batch are appended to a delivery registry, which
-  holds one row per delivery ever seen and tells each path's first
-  delivery window; it is partitioned by a hash bucket of the path, so a
-  batch reads only the registry rows that can concern its own paths;
+* a register of the paths seen so far tells, with the first lines of the
+  batch, when each path's first delivery began and ended; the register keeps a
+  bounded number of files (:mod:`lakeledger.streaming.state`);
 * the batch's accepted lines are parsed, validated and enriched;
 * valid rows go to the processed output, invalid rows (malformed lines with
-  their text) to the quarantine, and per-landing-day counts to their table.
+  their text) to the quarantine, per-landing-day counts to their table, and
+  what the batch says of its paths to the register.
 
 All outputs are partitioned by ``batch_id`` and written with dynamic
 partition overwrite, so a batch that Spark replays after a failure replaces
@@ -33,7 +33,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,18 +43,11 @@ from lakeledger.operators.enrich import enrich_sales, invalid_rows, valid_rows
 from lakeledger.operators.reports import daily_summary
 from lakeledger.schema import PARTITION_COLUMNS, PROCESSED_COLUMNS, RAW_LINE_SCHEMA, SALE_FIELDS
 from lakeledger.sources.raw_zone import CORRUPT_COLUMN, JSON_LINE_SCHEMA, JSON_OPTIONS, parse_json_lines, sale_field
+from lakeledger.streaming.state import BatchLog
 
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("delivery_start", T.TimestampType()),
-        T.StructField("path_bucket", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-# The delivery registry is partitioned by a hash bucket of the path, so a
-# micro-batch reads only the buckets of the paths it carries.
-REGISTRY_BUCKETS = 256
+# What the register knows of a path: when it first landed, when its first two
+# deliveries began, how many it had, and the records of the first one.
+REGISTER = "file_path string, first_landed_at timestamp, starts array<timestamp>, deliveries long, records long, valid_records long"
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("landed_date", T.DateType()),
@@ -98,8 +91,27 @@ def _day_folder(day: tuple[int | None, ...]) -> str:
     return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}" for name, part in zip(PARTITION_COLUMNS, day))
 
 
-def _bucket_of(path: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(path)), F.lit(REGISTRY_BUCKETS)).cast("int")
+def _combined(rows: DataFrame) -> DataFrame:
+    """What several batches say of each path, as one row."""
+    starts = F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts"))))
+    return rows.groupBy("file_path").agg(
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.slice(starts, 1, 2).alias("starts"),
+        *[F.sum(name).alias(name) for name in ("deliveries", "records", "valid_records")],
+    )
+
+
+def file_register(out_root: str) -> BatchLog:
+    """The register of processed files under ``out_root``."""
+    return BatchLog(f"{out_root.rstrip('/')}/_files", REGISTER, "file_path", _combined)
+
+
+def first_deliveries(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The non-blank ``lines`` of their path's first delivery, whose ``starts`` and those of the next one are ``known``."""
+    begun, ended = F.get("starts", F.lit(0)), F.get("starts", F.lit(1))
+    inside = (F.col("landed_at") >= begun) & (ended.isNull() | (F.col("landed_at") < ended))
+    found = lines.join(known.select("file_path", "starts"), "file_path").filter(inside & ~blank_line("line"))
+    return found.select("file_path", "line_no", "line", "landed_at")
 
 
 class SalesBatchWriter:
@@ -109,10 +121,6 @@ class SalesBatchWriter:
         self.out_root = out_root.rstrip("/")
         self.keep_daily_summary = keep_daily_summary
 
-    @property
-    def registry_path(self) -> str:
-        return f"{self.out_root}/_deliveries"
-
     @property
     def processed_path(self) -> str:
         return f"{self.out_root}/processed"
@@ -130,74 +138,43 @@ class SalesBatchWriter:
         return f"{self.out_root}/daily_summary"
 
     def prepare(self, spark: SparkSession) -> None:
-        # An empty entry per bucket, so that every bucket's folder can be read by name.
-        buckets = spark.range(REGISTRY_BUCKETS).select(
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("timestamp").alias("delivery_start"),
-            F.col("id").cast("int").alias("path_bucket"),
-            F.lit(-1).cast("long").alias("batch_id"),
-        )
-        _overwrite_partitions(buckets, self.registry_path, ["path_bucket", "batch_id"])
+        file_register(self.out_root).prepare(spark)
         _ensure_table(spark, self.counts_path, COUNT_SCHEMA, ["batch_id"])
 
-    def accepted_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's JSON lines that belong to their path's first delivery.
-
-        The batch's first lines are added to the registry under its batch id;
-        then the registry rows of the batch's paths give each path's first
-        delivery window.  Only the hash buckets of those paths are read.
-        """
-        spark = batch.sparkSession
-        lines = batch.filter(F.col("file_path").endswith(".json")).withColumn("path_bucket", _bucket_of("file_path"))
-        starts = lines.filter(F.col("line_no") == 1).select(
-            "file_path",
-            F.col("landed_at").alias("delivery_start"),
-            "path_bucket",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        _overwrite_partitions(starts, self.registry_path, ["path_bucket", "batch_id"])
-        buckets = [r[0] for r in lines.select("path_bucket").distinct().collect()]
-        if not buckets:
-            return lines.limit(0).select("file_path", "line_no", "line", "landed_at")
-        known = _read_folders(spark, self.registry_path, [f"path_bucket={b}" for b in buckets], REGISTRY_SCHEMA).filter(
-            F.col("batch_id") <= batch_id
-        )
-        windows = (
-            known.join(lines.select("file_path").distinct(), "file_path", "left_semi")
-            .groupBy("file_path")
-            .agg(F.array_sort(F.collect_set("delivery_start")).alias("starts"))
-            .select(
-                "file_path",
-                F.element_at("starts", 1).alias("first_start"),
-                F.try_element_at("starts", F.lit(2)).alias("next_start"),
-            )
-        )
-        return (
-            lines.join(windows, "file_path")
-            .filter(
-                (F.col("landed_at") >= F.col("first_start"))
-                & (F.col("next_start").isNull() | (F.col("landed_at") < F.col("next_start")))
-            )
-            .filter(~blank_line("line"))
-            .select("file_path", "line_no", "line", "landed_at")
-        )
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.write_records(parse_json_lines(self.accepted_lines(batch, batch_id)), batch_id)
+            lines = batch.filter(F.col("file_path").endswith(".json"))
+            opens = F.when(F.col("line_no") == 1, F.col("landed_at"))
+            none = F.lit(0).cast("long")
+            seen = lines.groupBy("file_path").agg(
+                F.min("landed_at").alias("first_landed_at"),
+                F.collect_set(opens).alias("starts"),
+                F.count(opens).alias("deliveries"),
+                none.alias("records"),
+                none.alias("valid_records"),
+            )
+            register = file_register(self.out_root)
+            known = _combined(register.before(batch.sparkSession, batch_id, seen).unionByName(seen))
+            # One row per record, with its path, tells what each path's first delivery held.
+            enriched = self.write_records(parse_json_lines(first_deliveries(lines, known)), batch_id)
+            valid = F.col("is_valid").cast("long")
+            held = enriched.select(F.col("source_path").alias("file_path"), F.lit(1).cast("long").alias("records"), valid.alias("valid_records"))
+            held = held.groupBy("file_path").agg(F.sum("records").alias("records"), F.sum("valid_records").alias("valid_records"))
+            register.add(seen.drop("records", "valid_records").join(held, "file_path", "left"), batch_id)
+            enriched.unpersist()
         finally:
             batch.unpersist()
 
-    def write_records(self, records: DataFrame, batch_id: int) -> None:
-        """Enrich one batch of raw records and write every output for ``batch_id``.
+    def write_records(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Enrich one batch of raw records and write every output for ``batch_id``; returns the enriched records, held in memory.
 
-        ``records`` carries the raw sale fields, ``corrupt_record`` and
-        ``landed_at``.
+        ``records`` carries the raw sale fields, ``corrupt_record``,
+        ``landed_at`` and ``source_path``.
         """
         run_ts = dt.datetime.now(dt.timezone.utc)
         enriched = (
-            enrich_sales(records, run_ts, keep=(CORRUPT_COLUMN, "landed_at"))
+            enrich_sales(records, run_ts, keep=(CORRUPT_COLUMN, "landed_at", "source_path"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -216,8 +193,10 @@ class SalesBatchWriter:
             )
             if self.keep_daily_summary:
                 self.refresh_daily_summary(valid)
-        finally:
+        except BaseException:
             enriched.unpersist()
+            raise
+        return enriched
 
     def refresh_daily_summary(self, batch_valid: DataFrame) -> None:
         """Recompute and rewrite the summary rows of the day folders this batch touched."""
@@ -232,12 +211,12 @@ class SalesBatchWriter:
 class FileBatchWriter(SalesBatchWriter):
     """The ``foreachBatch`` handler for a stream of records parsed from landed JSON files.
 
-    Spark's file source hands each new path over once, so no delivery
-    registry is needed: a later rewrite of the same path is not read again.
+    Spark's file source hands each new path over once, so no register is
+    needed: a later rewrite of the same path is not read again.
     """
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_records(batch, batch_id)
+        self.write_records(batch, batch_id).unpersist()
 
 
 def read_json_file_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -314,6 +293,13 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/processed").select(*PROCESSED_COLUMNS)
 
 
+def read_file_register(spark: SparkSession, out_root: str) -> DataFrame:
+    """The files processed so far: when each first landed, how often it was delivered, and the records of its first delivery."""
+    return file_register(out_root).read(spark).select(
+        "file_path", "first_landed_at", "deliveries", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("records", "valid_records")]
+    )
+
+
 def read_quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/invalid_records").select(*PROCESSED_COLUMNS, CORRUPT_COLUMN)
 

@@ -53,6 +53,7 @@ def test_fact_table_rejects_long_rows_whole(spark):
     assert [r["customer_id"] for r in rejected.collect()] == ["x" * 60]
     table = spark.table(name)
     assert table.columns == FACT_TABLE_COLUMNS
-    assert table.count() == 2
+    # Empty text is an id like any other.
+    assert sorted(r["sale_id"] for r in table.collect()) == sorted(r["sale_id"] for r in valid.collect() if r["customer_id"] != "x" * 60)
     detail = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert "sale_date" in detail.get("Bucket Columns", "") and "region" in detail.get("Sort Columns", "")

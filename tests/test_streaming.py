@@ -52,6 +52,10 @@ def test_restart_redelivery_and_summary(spark):
     counts = {tuple(r)[0]: tuple(r)[1:] for r in ingest.read_landing_day_counts(spark, out).collect()}
     assert counts == {dt.date(2025, 7, 2): (4, 2, 2)}
 
+    # File 1 was opened twice; its first delivery has a valid record, an invalid and a malformed one.
+    register = {r.file_path: tuple(r)[1:] for r in ingest.read_file_register(spark, out).collect()}
+    assert register == {p1: (at(1), 2, 3, 1), p2: (at(10), 1, 1, 1)}
+
     summary = ingest.read_daily_summary(spark, out)
     expected = daily_summary(ingest.read_ingested(spark, out))
     assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, expected.collect()))
@@ -71,6 +75,7 @@ def test_replayed_batch_adds_nothing(spark):
     assert ingest.read_ingested(spark, out).count() == 1
     assert ingest.read_quarantined(spark, out).count() == 1
     assert ingest.read_landing_day_counts(spark, out).select(F.sum("raw_records")).first()[0] == 2
+    assert [tuple(r)[2:] for r in ingest.read_file_register(spark, out).collect()] == [(1, 2, 1)]
 
 
 def test_file_stream_reads_each_path_once(spark):
