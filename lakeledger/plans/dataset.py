@@ -18,8 +18,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeledger.operators import customers, forecast, quality, recommend, refunds, reports, scores, storage
+from lakeledger.operators import activity, baskets, customers, forecast, quality, recommend, refunds, reports, scores, storage, storage_history
 from lakeledger.operators import enrich as enrichment
 from lakeledger.operators.enrich import conform_types, invalid_rows
 from lakeledger.operators.enrich import deduplicate_sales as dedupe
@@ -27,7 +28,7 @@ from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
 from lakeledger.schema import PROCESSED_COLUMNS
 from lakeledger.session import new_work_dir, read_table, reliable_checkpoint
-from lakeledger.sources import raw_zone, sinks, warehouse
+from lakeledger.sources import compaction, publish, raw_zone, sinks, warehouse
 
 # The sales tables describe activity up to this date: the reference date of
 # the period reports, and the processing time of a run over them.
@@ -35,6 +36,7 @@ REPORT_DATE = dt.date(2025, 12, 15)
 RUN_TS = dt.datetime(2025, 12, 15, tzinfo=dt.timezone.utc)
 REPORT_YEAR = 2024
 DAY_RANGE = (dt.date(2025, 11, 1), dt.date(2025, 11, 30))
+FIRST_PUBLICATION = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +241,17 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.with_original_net(links)
 
 
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in the week, month and quarter up to each day, from one stored sketch per day."""
+    path = new_work_dir(spark, "customer-sketches")
+    activity.daily_customer_sketches(_valid(spark, data_dir)).write.parquet(path)
+    return activity.active_customers(spark.read.parquet(path), REPORT_DATE)
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(_valid(spark, data_dir))
+
+
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cross_sell_pairs(_valid(spark, data_dir))
 
@@ -311,6 +324,10 @@ def storage_cost_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.storage_cost_by_tier(tiered, read_table(spark, data_dir, "tier_prices"))
 
 
+def storage_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage_history.storage_cost_history(_inventory(spark, data_dir), read_table(spark, data_dir, "tier_prices"), REPORT_DATE)
+
+
 def storage_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, prices = (read_table(spark, data_dir, t) for t in ("object_storage_classes", "tier_prices"))
     return storage.storage_tier_audit(_inventory(spark, data_dir), stored, prices, REPORT_DATE)
@@ -355,3 +372,21 @@ def processed_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = DAY_RANGE
     sinks.write_processed(reports.in_folder_days(_valid(spark, data_dir), start, end), root)
     return reports.in_folder_days(raw_zone.read_processed(spark, root), start, end)
+
+
+def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compaction.compact_raw_zone(_lines(spark, data_dir), new_work_dir(spark, "compacted"))
+
+
+def publish_sales_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find after a publication, after one that stopped half-way, and after the next."""
+    records = read_table(spark, data_dir, "sale_records")
+    zone = publish.SalesZone(spark, new_work_dir(spark, "sales-zone"))
+    zone.prepare()
+    zone.publish(valid_only(records.filter(F.col("landed_at") < F.lit(FIRST_PUBLICATION)), RUN_TS))
+    found = [(1, *row) for row in zone.row_counts()]
+    zone.write_sales(valid_only(records, RUN_TS))
+    found += [(2, *row) for row in zone.row_counts()]
+    zone.publish(valid_only(records, RUN_TS))
+    found += [(3, *row) for row in zone.row_counts()]
+    return spark.createDataFrame(found, "publication int, dataset string, rows long")
