@@ -28,7 +28,7 @@ from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
 from lakeledger.schema import PROCESSED_COLUMNS
 from lakeledger.session import new_work_dir, read_table, reliable_checkpoint
-from lakeledger.sources import compaction, publish, raw_zone, sinks, warehouse
+from lakeledger.sources import clustering, compaction, publish, raw_zone, sinks, warehouse
 
 # The sales tables describe activity up to this date: the reference date of
 # the period reports, and the processing time of a run over them.
@@ -390,3 +390,8 @@ def publish_sales_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     zone.publish(valid_only(records, RUN_TS))
     found += [(3, *row) for row in zone.row_counts()]
     return spark.createDataFrame(found, "publication int, dataset string, rows long")
+
+
+def cluster_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["sale_date", "region", "customer_id"]
+    return clustering.write_clustered(_valid(spark, data_dir), new_work_dir(spark, "clustered-sales"), columns)

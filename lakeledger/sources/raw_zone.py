@@ -85,19 +85,25 @@ def json_object(line: Column, names: list[str]) -> Column:
     return F.when(whole, F.get(found, F.lit(0)))
 
 
-def parse_json_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def parse_json_lines(lines: DataFrame, extra: list[str] | None = None, spellings: dict[str, list[str]] | None = None) -> DataFrame:
     """Parse JSON Lines text rows (blank lines already removed) into raw sale records.
 
     A line that is not one complete JSON object yields NULL sale fields and
     its exact text in ``corrupt_record``.  Keys other than the sale fields are
     ignored, except those in ``extra`` (``channel`` by default), which are text.
+    ``spellings`` names further keys whose values count where a field is NULL.
     """
+
+    def text(name: str) -> Column:
+        others = [F.get_json_object("line", f"$['{key}']") for key in (spellings or {}).get(name, [])]
+        return F.coalesce(F.col(f"j.`{name}`"), *[F.when(F.col("j").isNotNull(), other) for other in others])
+
     extra = ["channel"] if extra is None else extra
     rows = lines.select("*", json_object(F.col("line"), [*_PAYLOAD_FIELDS, *extra]).alias("j"))
     dated = ("year", "month", "day")
     return rows.select(
-        *[(folder_part("file_path", n) if n in dated else sale_field(n, F.col(f"j.{n}"))).alias(n) for n in SALE_FIELDS],
-        *[F.col(f"j.`{name}`").alias(name) for name in extra],
+        *[(folder_part("file_path", n) if n in dated else sale_field(n, text(n))).alias(n) for n in SALE_FIELDS],
+        *[text(name).alias(name) for name in extra],
         F.when(F.col("j").isNull(), F.col("line")).alias(CORRUPT_COLUMN),
         F.col("file_path").alias("source_path"),
         *[c for c in lines.columns if c in ("line_no", "landed_at")],
@@ -191,13 +197,20 @@ def evolve_schema(lines: DataFrame, extra_keys: list[str] | None = None) -> Data
 
     The thirteen sale fields keep their types; every other key becomes a
     text column, so records from files older than a field read it as NULL,
-    and no column is dropped when later files stop sending it.  The key set
-    is inferred from all deliveries unless given.
+    and no column is dropped when later files stop sending it.  Keys that
+    differ only in case share the column of the first in code point order, or
+    of the sale field, which takes the first value that is not NULL.  The key
+    set is inferred from all deliveries unless given.
     """
-    if extra_keys is None:
-        extra_keys = [k for k in observed_json_keys(lines) if k not in SALE_FIELDS]
-    parsed = parse_json_lines(current_json_lines(lines), extra_keys)
-    return parsed.select(*SALE_FIELDS, *[F.col(f"`{k}`") for k in extra_keys])
+    columns = {name.lower(): name for name in SALE_FIELDS}
+    spellings: dict[str, list[str]] = {}
+    for key in observed_json_keys(lines) if extra_keys is None else extra_keys:
+        name = columns.setdefault(key.lower(), key)
+        if key != name:
+            spellings.setdefault(name, []).append(key)
+    extra = [name for name in columns.values() if name not in SALE_FIELDS]
+    parsed = parse_json_lines(current_json_lines(lines), extra, spellings)
+    return parsed.select(*SALE_FIELDS, *[F.col(f"`{k}`") for k in extra])
 
 
 def raw_zone_file_stats(lines: DataFrame) -> DataFrame:

@@ -58,11 +58,15 @@ def load_fact_table(valid: DataFrame, name: str, buckets: int | None = None) ->
 
     Columns are matched by name (``is_valid`` and any other extra column are
     dropped) and a row with a too-long text value is rejected whole, never
-    truncated.  With the table's number of ``buckets`` given, each bucket is
-    written by one task as one file, instead of by every task.
+    truncated.  With the table's number of ``buckets`` given, the rows of a date
+    go to few tasks instead of all: one for every ``ROWS_PER_BUCKET`` rows of
+    the largest date.
     """
     ok, rejected = split_by_text_limits(valid)
-    ok = ok.repartition(buckets, "sale_date") if buckets else ok
+    if buckets:
+        largest = ok.groupBy("sale_date").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+        shares = largest // ROWS_PER_BUCKET + 1
+        ok = ok.repartition(buckets * shares, "sale_date", F.pmod(F.xxhash64("sale_id"), F.lit(shares)))
     ok.select(*FACT_TABLE_COLUMNS).write.insertInto(name)
     return rejected
 

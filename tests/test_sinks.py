@@ -4,6 +4,8 @@ import os
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
+
 from lakeledger.operators.enrich import enrich_sales, valid_rows
 from lakeledger.schema import FACT_TABLE_COLUMNS, RAW_SALE_SCHEMA
 from lakeledger.sources import sinks, warehouse
@@ -57,3 +59,13 @@ def test_fact_table_rejects_long_rows_whole(spark):
     assert sorted(r["sale_id"] for r in table.collect()) == sorted(r["sale_id"] for r in valid.collect() if r["customer_id"] != "x" * 60)
     detail = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert "sale_date" in detail.get("Bucket Columns", "") and "region" in detail.get("Sort Columns", "")
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_BUCKET", 10)
+    name = f"fact_{uuid.uuid4().hex[:8]}"
+    row = spark.createDataFrame(ODD_ROWS, RAW_SALE_SCHEMA).filter("sale_date is not null and total_amount > 0 and length(customer_id) < 50").limit(1)
+    many = row.crossJoin(spark.range(60)).withColumn("sale_id", F.col("id").cast("string")).drop("id")
+    warehouse.create_fact_table(spark, name, location=f"{tempfile.mkdtemp(prefix='wh-')}/{name}", buckets=2)
+    warehouse.load_fact_table(valid_rows(enrich_sales(many)), name, 2)
+    assert spark.table(name).count() == 60 and len(spark.table(name).inputFiles()) > 2
