@@ -33,6 +33,9 @@ from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
 CHUNK_BYTES = 8 << 20
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x1B873593CC9E2D51)
+#: N-grams of several words are told apart by the upper 52 bits of their hash, which makes their sorted keys a quarter
+#: shorter; among a trillion of them, one in 4,500 shares its counts with another.  Single words keep all 64.
+KEPT_BITS = ~np.uint64(0xFFF)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -84,6 +87,11 @@ _CHUNK_TYPES = pa.schema(
 _CHUNK = "chunk long, ids array<long>, trains array<boolean>, lengths array<long>, n_words long, words binary, places binary"
 
 
+def _joined(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that go on from a state with a word."""
+    return mix(state * np.uint64(0x9FB21C651E98DF25) + word) & KEPT_BITS
+
+
 class _Grams:
     """A chunk's n-grams of up to three words: sorted keys of each order, and where each token's are."""
 
@@ -94,9 +102,9 @@ class _Grams:
         word = _unpack(row["places"], int(self.lengths.sum()), np.uint32).astype(np.int64)
         before = np.roll(word, 1)
         before[0] = np.searchsorted(words, END)  # the other texts follow the end of the one before
-        pairs, pair = np.unique(mix(words[before] * np.uint64(0x9FB21C651E98DF25) + words[word]), return_inverse=True)
+        pairs, pair = np.unique(_joined(words[before], words[word]), return_inverse=True)
         two_before = np.roll(pair, 1)
-        triples = mix(pairs[two_before] * np.uint64(0x9FB21C651E98DF25) + words[word])
+        triples = _joined(pairs[two_before], words[word])
         triples[self.starts] = 0  # a text's first word has no two before it
         triples, triple = np.unique(triples, return_inverse=True)
         self.keys = {1: words, 2: pairs, 3: triples}
