@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.tables import staged
+from lakeledger.llm.tables import free_finished_shuffles, staged
 from lakeledger.llm.wordhash import hash_words, mix, slices, text_bytes
 
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
@@ -254,9 +254,11 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     chunks = staged(rows.mapInArrow(_chunks, _CHUNK), "text-chunks")
     ranges = max(1, chunks.count())
     answers = staged(chunks.mapInArrow(_ask_counts(ranges), _ASKED).groupBy("gram", "range").applyInPandas(_answer, _ANSWER), "ngram-counts")
+    free_finished_shuffles(docs.sparkSession)  # the exchange of all n-grams is by far the largest
     marked = chunks.join(_by_chunk(answers, "marks", "answers"), "chunk")
     followers = marked.mapInArrow(_ask_followers(ranges), _ASKED).groupBy("gram", "range").applyInPandas(_answer, _ANSWER)
     followers = staged(followers.select("chunk", "gram", "range", "size", "counts"), "ngram-followers")
+    free_finished_shuffles(docs.sparkSession)
     per_range = answers.filter("gram = 1").groupBy("range").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, tokens = per_range.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     told = chunks.join(_by_chunk(answers, "counts", "answers"), "chunk").join(_by_chunk(followers, "counts", "followers"), "chunk", "left")

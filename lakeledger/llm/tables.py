@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.session import new_work_dir
@@ -18,6 +18,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Have the files of shuffles that nothing refers to any more deleted.
+
+    Spark deletes them when the driver collects garbage.  A driver with free
+    memory rarely does, and meanwhile the executors' disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """A staged table of a few numbers per row, sent to every executor if it has no more than ``most_rows`` rows.
 
