@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ def free_finished_shuffles(spark: SparkSession) -> None:
     """Have the files of shuffles that nothing refers to any more deleted.
 
     Spark deletes them when the driver collects garbage.  A driver with free
-    memory rarely does, and meanwhile the executors' disks fill up.
+    memory rarely does, and meanwhile the executors' disks fill up.  Python
+    goes first, as its DataFrames hold on to those in the JVM.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
