@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def free_finished_shuffles(spark: SparkSession) -> None:
     goes first, as its DataFrames hold on to those in the JVM.
     """
     gc.collect()
+    time.sleep(1)  # Python tells the JVM in the background what it has let go of
     spark.sparkContext._jvm.System.gc()
 
 
