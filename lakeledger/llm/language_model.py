@@ -253,10 +253,11 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     chunks = staged(rows.mapInArrow(_chunks, _CHUNK), "text-chunks")
     ranges = max(1, chunks.count())
-    answers = staged(chunks.mapInArrow(_ask_counts(ranges), _ASKED).groupBy("gram", "range").applyInPandas(_answer, _ANSWER), "ngram-counts")
+    counted = chunks.mapInArrow(_ask_counts(ranges), _ASKED).groupBy("gram", "range").applyInPandas(_answer, _ANSWER)
+    answers = staged(counted, "ngram-counts", free_shuffles=True)
     marked = chunks.join(_by_chunk(answers, "marks", "answers"), "chunk")
     followers = marked.mapInArrow(_ask_followers(ranges), _ASKED).groupBy("gram", "range").applyInPandas(_answer, _ANSWER)
-    followers = staged(followers.select("chunk", "gram", "range", "size", "counts"), "ngram-followers")
+    followers = staged(followers.select("chunk", "gram", "range", "size", "counts"), "ngram-followers", free_shuffles=True)
     per_range = answers.filter("gram = 1").groupBy("range").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, tokens = per_range.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     told = chunks.join(_by_chunk(answers, "counts", "answers"), "chunk").join(_by_chunk(followers, "counts", "followers"), "chunk", "left")

@@ -9,12 +9,24 @@ from lakeledger.session import new_work_dir
 
 #: White space between words: the ASCII characters 0x09-0x0D and the blank.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Spark's setting that deletes a query's shuffle files when it ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared work folder and return it read back, so that nothing recomputes it."""
+def staged(df: DataFrame, purpose: str, free_shuffles: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and return it read back, so that nothing recomputes it.
+
+    ``free_shuffles`` gives the disk space of its shuffles back at once.
+    """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    if free_shuffles:
+        conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
