@@ -193,15 +193,19 @@ def deduplicate_sales(records: DataFrame) -> DataFrame:
     return newest_versions(conform_types(records, keep=("landed_at",)))
 
 
+def nulls_last(columns: list[str]) -> list[Column]:
+    """Struct fields that order rows by ``columns`` ascending, NULLs last: whether each is NULL, then its value ``<column>__v``."""
+    return [item for c in columns for item in (F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(f"{c}__v"))]
+
+
 def newest_versions(typed: DataFrame) -> DataFrame:
     """What :func:`deduplicate_sales` keeps of records that are typed already."""
     rest = [c for c in SALE_FIELDS if c != "sale_id"]
     # Rank key: latest landed_at first, then the remaining columns ascending
-    # with NULLs last.  Encode "NULLs last, ascending" as (is_null, value)
-    # pairs and take the minimum of the negated timestamp.
+    # with NULLs last.
     key = F.struct(
         (-F.unix_micros(F.col("landed_at"))).alias("neg_landed"),
-        *[item for c in rest for item in (F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(f"{c}__v"))],
+        *nulls_last(rest),
     )
     picked = (
         typed.filter(F.col("sale_id").isNotNull())

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.operators import activity, baskets, customers, forecast, quality, recommend, refunds, reports, scores, storage, storage_history
+from lakeledger.operators import activity, baskets, customers, forecast, history, quality, recommend, refunds, reports, scores, storage, storage_history
 from lakeledger.operators import enrich as enrichment
 from lakeledger.operators.enrich import conform_types, invalid_rows
 from lakeledger.operators.enrich import deduplicate_sales as dedupe
@@ -28,7 +28,7 @@ from lakeledger.operators.enrich import valid_sales as valid_only
 from lakeledger.plans import pipeline
 from lakeledger.schema import PROCESSED_COLUMNS
 from lakeledger.session import new_work_dir, read_table, reliable_checkpoint
-from lakeledger.sources import clustering, compaction, publish, raw_zone, sinks, warehouse
+from lakeledger.sources import clustering, compaction, erasure, publish, raw_zone, sinks, warehouse
 
 # The sales tables describe activity up to this date: the reference date of
 # the period reports, and the processing time of a run over them.
@@ -80,6 +80,10 @@ def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe(read_table(spark, data_dir, "sale_records"))
 
 
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.sale_version_history(read_table(spark, data_dir, "sale_records"))
+
+
 def recover_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.recover_sales(read_table(spark, data_dir, "sale_records"), RUN_TS)
 
@@ -378,6 +382,14 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_raw_zone(_lines(spark, data_dir), new_work_dir(spark, "compacted"))
 
 
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines taken from each landed file; processed sales, quarantine and summaries are rebuilt from the cleaned files."""
+    root = new_work_dir(spark, "erasure")
+    erased = erasure.erase_inactive_customers(_lines(spark, data_dir), f"{root}/raw", REPORT_DATE)
+    pipeline.run_sales_etl(erasure.read_cleaned(spark, f"{root}/raw"), root, RUN_TS)
+    return erased
+
+
 def publish_sales_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers find after a publication, after one that stopped half-way, and after the next."""
     records = read_table(spark, data_dir, "sale_records")

@@ -145,7 +145,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _csv_fields(text: Column) -> Column:
+def csv_fields(text: Column) -> Column:
     """All fields of a CSV line, however many: an empty one is NULL, a quoted one is unquoted."""
 
     def plain(field: Column) -> Column:
@@ -168,9 +168,9 @@ def read_raw_csv(lines: DataFrame, current: DataFrame | None = None) -> DataFram
         csv_lines = current_deliveries(lines.filter(F.col("file_path").endswith(".csv")))
     else:
         csv_lines = current.filter(F.col("file_path").endswith(".csv"))
-    header = _csv_fields(F.regexp_replace(F.col("first_line"), "^\ufeff", ""))
+    header = csv_fields(F.regexp_replace(F.col("first_line"), "^\ufeff", ""))
     data = csv_lines.filter((F.col("line_no") > 1) & ~blank_line("line")).select(
-        "file_path", header.alias("header"), _csv_fields(F.col("line")).alias("fields")
+        "file_path", header.alias("header"), csv_fields(F.col("line")).alias("fields")
     )
 
     def field(name: str) -> Column:
