@@ -226,12 +226,11 @@ def _drop(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those that a smaller id of their component stands for.
 
-    Rows that share an id but not their text are judged each by its own text;
-    all but one of them count as having larger ids than any other row.
+    Rows that share an id but not their text are judged each by its own text,
+    in the order of their digests.
     """
     ids = docs.select(F.col("doc_id").cast("long")).filter("doc_id is not null")
-    repeated = ids.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
+    if ids.groupBy("doc_id").count().filter("count > 1").isEmpty():
         return _drop(docs, words, percent)
     rows = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
@@ -239,9 +238,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "text",
         F.sha2(F.encode(F.coalesce("text", F.lit("")), "utf-8"), 256).alias("digest"),
     )
-    first = rows.select("doc_id", "digest").join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("digest").alias("first"))
-    largest = min(ids.agg(F.max("doc_id")).first()[0], (1 << 63) - 3)
-    free = F.lit(largest + 1) + hash_bucket((1 << 63) - 2 - largest, "doc_id", "digest")
-    own = F.when(F.col("digest") != F.col("first"), free).otherwise(F.col("doc_id"))
-    named = staged(rows.join(first, "doc_id", "left").select("row", own.alias("doc_id"), "text"), "texts-by-id")
-    return _drop(named, words, percent).select(*[F.col(f"row.`{name}`") for name in docs.columns])
+    texts = rows.filter("doc_id is not null").select("doc_id", "digest").distinct().orderBy("doc_id", "digest")
+    numbers = staged(texts.withColumn("number", F.monotonically_increasing_id()), "text-numbers")
+    named = rows.join(numbers, ["doc_id", "digest"], "left").select("row", F.col("number").alias("doc_id"), "text")
+    return _drop(staged(named, "texts-by-id"), words, percent).select(*[F.col(f"row.`{name}`") for name in docs.columns])

@@ -276,13 +276,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     matches of the patterns as ``n_`` columns, the digest ``base_sha256`` of
     their :func:`spans_text`, and ``spans``: theirs and those that the field
     adds.  A null text counts as empty.  The field is learnt from ``SAMPLE``
-    texts with digits or addresses at most, the same on every run.  Other
-    columns are ignored.
+    texts with digits or addresses at most, none above ``SAMPLE_LENGTH``
+    characters, the same on every run.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.filter(F.col("text").rlike("[0-9]{7}|@|[0-9]-[0-9]|[+][0-9]") & (F.length("text") <= SAMPLE_LENGTH)).select("doc_id", F.xxhash64("doc_id").alias("order"))
     sample = known.orderBy("order", "doc_id").limit(SAMPLE).select("doc_id").distinct()
-    picked = rows.filter(F.length("text") <= SAMPLE_LENGTH).join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text")
+    picked = rows.filter(F.length("text") <= SAMPLE_LENGTH).join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").limit(SAMPLE)
     field = fit_field([r.text for r in picked.collect()])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,10 @@ def test_near_duplicates_with_one_id_for_several_texts(spark):
     rows = [(1, text("a")), (2, text("a") + " tail"), (2, text("b")), (2, text("c")), (3, text("d")), (3, text("d"))]
     left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(left) == 4 and {r.text.split()[0] for r in left} == {"a0", "b0", "c0", "d0"}
+    last = (1 << 63) - 1  # no larger id is left for the other texts
+    rows = [(last - i % 2, text(name)) for i, name in enumerate("abcdefgh")] + [(None, text("a")), (5, text("h") + " tail")]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.split()[0] for r in left) == ["a0", "a0", "b0", "c0", "d0", "e0", "f0", "g0", "h0"]
 
 
 def test_mix_meets_targets_and_repeats(docs, rows):
@@ -219,6 +223,47 @@ def test_personal_data(spark):
     assert found[2].spans == found[3].spans == "" and found[2].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_patterns_find_what_plain_expressions_find():
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t, d: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t, d: 12 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t, d: 9 <= len(d) <= 15),
+    }
+    draw = random.Random(3)
+    pieces_of_text = ["@", ".", "a", "-", "+", " ", "(", ")", "1", "0", "25", "4111 1111", "1111-1111", "10.0.0.", "+44 20 7946", "x@y", "é", "٣", "\n"]
+    seen = Counter()
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces_of_text, k=draw.randint(1, 12)))
+        want = [
+            (m.start(), n, f"{kind}:{m.start()}:{m.end()}")
+            for n, (kind, (pattern, fits)) in enumerate(plain.items())
+            for m in re.finditer(pattern, text)
+            if fits(m[0], re.sub("[^0-9]", "", m[0]))
+        ]
+        seen.update(span.split(":")[0] for *_, span in want)
+        assert personal_data.spans_text(personal_data.pattern_spans(text)) == ",".join(span for *_, span in sorted(want)), text
+    assert min(seen[kind] for kind in plain) > 50
+
+
+def test_one_id_on_many_rows_sends_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE", 20)
+    monkeypatch.setattr(quality, "SAMPLE", 20)
+    read, learnt = [], []
+    fit_field, fit_preferences = personal_data.fit_field, quality.fit_preferences
+    monkeypatch.setattr(personal_data, "fit_field", lambda texts: read.append(len(texts)) or fit_field(texts))
+    monkeypatch.setattr(quality, "fit_preferences", lambda x, good: learnt.append(len(x)) or fit_preferences(x, good))
+    docs = spark.range(500).select(F.lit(1).cast("long").alias("doc_id"), F.concat(F.lit("mail a@b.example "), "id").alias("text"))
+    assert personal_data.find_personal_data(docs).agg(F.sum("n_email")).first()[0] == 500
+    quality.learn_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert read == learnt == [20]
+
+
 def test_later_mentions_of_numbers_with_blanks(spark):
     # Numbers are made up.
     later = {
