@@ -1,10 +1,12 @@
 """Ordered pair counting against a brute-force self join, including many range blocks."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lakeledger.operators.customers import ordered_pair_counts
 from lakeledger.operators.enrich import enrich_sales, valid_rows
+from lakeledger.operators.pair_counts import earlier_pairs
 from lakeledger.session import read_table
 
 
@@ -47,3 +49,10 @@ def test_explicit_block_count(spark):
     for (c, p1, p2), n in brute_force(valid).items():
         want[(p1, p2)] = want.get((p1, p2), 0) + n
     assert got == want
+
+
+def test_work_follows_products_not_sales():
+    n = 1 << 14
+    parts = list(earlier_pairs(np.zeros(n, np.int64), np.arange(n), np.arange(n) % 2, np.ones(n, np.int64)))
+    assert sum(len(part[0]) for part in parts) < 5 * n
+    assert sum(int(part[3].sum()) for part in parts) == n * (n - 1) // 2
