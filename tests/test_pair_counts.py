@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeledger.operators.customers import ordered_pair_counts
+from lakeledger.operators.customers import ordered_pair_counts, purchase_pair_counts
 from lakeledger.operators.enrich import enrich_sales, valid_rows
 from lakeledger.operators.pair_counts import earlier_pairs
 from lakeledger.session import read_table
@@ -56,3 +56,16 @@ def test_work_follows_products_not_sales():
     parts = list(earlier_pairs(np.zeros(n, np.int64), np.arange(n), np.arange(n) % 2, np.ones(n, np.int64)))
     assert sum(len(part[0]) for part in parts) < 5 * n
     assert sum(int(part[3].sum()) for part in parts) == n * (n - 1) // 2
+
+
+def test_pairs_across_many_batches_of_one_customer(spark):
+    rows = [("c", f"s{i // 2:04}", "abc"[i % 3]) for i in range(400)] + [(f"d{i // 3}", f"s{i}", None) for i in range(90)]
+    valid = spark.createDataFrame(rows, "customer_id string, sale_id string, product_name string").cache()
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {(r[0], r[1], r[2]): r[3] for r in purchase_pair_counts(valid).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == brute_force(valid)
