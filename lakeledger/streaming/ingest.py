@@ -68,8 +68,10 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the folders that ``df`` has rows of; few tasks write to each, so that a folder gets few files."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path, compression="snappy")

@@ -111,3 +111,10 @@ def test_file_stream_reads_each_path_once(spark):
     assert got == {"A": (10.0, 1), "D": (5.0, 2)}
     assert ingest.read_quarantined(spark, out).count() == 2
     assert ingest.read_daily_summary(spark, out).count() == 2
+
+
+def test_a_day_folder_gets_few_files(spark, tmp_path):
+    sales = spark.range(0, 80, 1, 8).selectExpr("id", "id % 2 as day", "0 as batch_id")
+    ingest._overwrite_partitions(sales, str(tmp_path / "out"), ["day", "batch_id"])
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 80
