@@ -2,6 +2,7 @@
 
 import re
 
+from lakeledger.operators import customers
 from lakeledger.operators.recommend import recommend_products
 
 SALES = "sale_id string, customer_id string, product_name string"
@@ -18,3 +19,11 @@ def test_scores_stay_with_their_customer(spark):
     bought = {(customer, product) for _, customer, product in rows}
     got = {(r["customer_id"], r["product_name"]) for r in found.collect()}
     assert got and not got & bought
+
+
+def test_sales_of_a_large_customer_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(customers, "SALES_PER_SHARE", 10)
+    rows = [(f"s{i}", "walk-in", "a") for i in range(95)] + [("t1", "b", "a"), ("t1", "b", "a"), ("t2", "b", "a"), ("t3", "c", "a"), ("t4", None, "a")]
+    found = customers.frequent_customer_sales(spark.createDataFrame(rows, SALES))
+    assert sorted(map(tuple, found.collect())) == sorted(row for row in rows if row[1] in ("walk-in", "b"))
+    assert re.search(r"share#\d+L?", plan(found))
