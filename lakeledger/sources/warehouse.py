@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lakeledger.schema import FACT_TABLE_COLUMNS, FACT_TABLE_DDL_COLUMNS, FACT_TEXT_LIMITS
 
 
-#: Rows that a bucket of the fact table is to hold, and the fewest buckets.
-ROWS_PER_BUCKET, LEAST_BUCKETS = 5_000_000, 8
+#: Rows that a bucket of the fact table is to hold, which a task sorts in memory, and the fewest buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
 
 
 def buckets_for(rows: int) -> int:

@@ -69,3 +69,7 @@ def test_a_large_date_is_written_by_several_tasks(spark, monkeypatch):
     warehouse.create_fact_table(spark, name, location=f"{tempfile.mkdtemp(prefix='wh-')}/{name}", buckets=2)
     warehouse.load_fact_table(valid_rows(enrich_sales(many)), name, 2)
     assert spark.table(name).count() == 60 and len(spark.table(name).inputFiles()) > 2
+
+
+def test_a_bucket_of_the_fact_table_stays_small():
+    assert warehouse.buckets_for(20_000_000) >= 20
