@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeledger.operators import customers
 from lakeledger.operators.customers import ordered_pair_counts, purchase_pair_counts
 from lakeledger.operators.enrich import enrich_sales, valid_rows
 from lakeledger.operators.pair_counts import earlier_pairs
@@ -69,3 +70,15 @@ def test_pairs_across_many_batches_of_one_customer(spark):
     finally:
         spark.conf.set(key, before)
     assert got == brute_force(valid)
+
+
+def test_only_large_customers_are_divided(spark, monkeypatch):
+    rows = [(f"c{i % 40}", f"s{i // 2:04}", "abc"[i % 3]) for i in range(400)] + [("walk-in", f"w{i:04}", "ab"[i % 2]) for i in range(300)]
+    valid = spark.createDataFrame(rows, "customer_id string, sale_id string, product_name string").cache()
+    divided = []
+    blocked = customers._blocked_pairs
+    monkeypatch.setattr(customers, "SALES_IN_ONE_TASK", 50)
+    monkeypatch.setattr(customers, "_blocked_pairs", lambda keyed, *rest: divided.append(keyed) or blocked(keyed, *rest))
+    got = {(r[0], r[1], r[2]): r[3] for r in purchase_pair_counts(valid).collect()}
+    assert got == brute_force(valid)
+    assert [r[0] for r in divided[0].select("customer_id").distinct().collect()] == ["walk-in"]
