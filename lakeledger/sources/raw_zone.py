@@ -81,8 +81,9 @@ def json_object(line: Column, names: list[str]) -> Column:
     """
     fields = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in names]))
     found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), fields, {"mode": "PERMISSIVE"})
-    whole = F.regexp_like(line, F.lit(r"(?s)^\s*\{.*\}\s*$")) & (F.size(found) == 1)
-    return F.when(whole, F.get(found, F.lit(0)))
+    # Named twice, the parsed array would be parsed twice: a line's text is most of the work.
+    only = F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
+    return F.when(F.regexp_like(line, F.lit(r"(?s)^\s*\{.*\}\s*$")), F.get(only, F.lit(0)))
 
 
 def parse_json_lines(lines: DataFrame, extra: list[str] | None = None, spellings: dict[str, list[str]] | None = None) -> DataFrame:
