@@ -213,6 +213,20 @@ def test_quality_on_held_out_documents(spark):
     assert quality.learn_quality(docs.limit(0), docs.drop("text")).score(quality.text_features(pa.array(["x", None]))).shape == (2,)
 
 
+def test_quality_learns_from_every_pair_of_a_good_and_a_bad_document(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("etaoin  ", k=draw.randint(20, 300))) + "!A1"[: draw.randint(0, 3)] for _ in range(600)]
+    good = np.array([len(t) + draw.gauss(0, 80) > 160 for t in texts])
+    docs = spark.createDataFrame([(i, t, int(g)) for i, (t, g) in enumerate(zip(texts, good))], "doc_id long, text string, quality int")
+    model = quality.learn_quality(docs.drop("quality"), docs.drop("text"))
+    features = quality.text_features(pa.array(texts))
+    x, strength = model.scaled(features), model.strength(features)
+    wrong = 1 / (1 + np.exp(strength[good][:, None] - strength[~good]))
+    slope = (wrong.sum(axis=1) @ x[good] - wrong.sum(axis=0) @ x[~good]) / wrong.size - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-4 < np.abs(model.weights).max()  # at its highest, the likelihood of all pairs is level
+    assert np.allclose(model.mean, features.mean(axis=0)) and (strength < model.cut).sum() == (~good).sum()
+
+
 def test_personal_data(spark):
     # Numbers and addresses are made up.
     texts = ["+1 (389) 555-5010, later (389) 555-5010.", "a.b@c.de x@y 1.2.3.4 1.2.3.400 or 4111 1111 1111 1111", None, "clean in 2024"]
@@ -253,15 +267,14 @@ def test_patterns_find_what_plain_expressions_find():
 
 def test_one_id_on_many_rows_sends_a_bounded_sample(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "SAMPLE", 20)
-    monkeypatch.setattr(quality, "SAMPLE", 20)
     read, learnt = [], []
     fit_field, fit_preferences = personal_data.fit_field, quality.fit_preferences
     monkeypatch.setattr(personal_data, "fit_field", lambda texts: read.append(len(texts)) or fit_field(texts))
-    monkeypatch.setattr(quality, "fit_preferences", lambda x, good: learnt.append(len(x)) or fit_preferences(x, good))
+    monkeypatch.setattr(quality, "fit_preferences", lambda rows: learnt.append(rows.count()) or fit_preferences(rows))
     docs = spark.range(500).select(F.lit(1).cast("long").alias("doc_id"), F.concat(F.lit("mail a@b.example "), "id").alias("text"))
     assert personal_data.find_personal_data(docs).agg(F.sum("n_email")).first()[0] == 500
     quality.learn_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
-    assert read == learnt == [20]
+    assert (read, learnt) == ([20], [500])  # quality learns from every row, on the executors
 
 
 def test_later_mentions_of_numbers_with_blanks(spark):
