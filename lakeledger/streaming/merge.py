@@ -78,7 +78,7 @@ class CurrentSales:
             idle = idle.withColumn("since", F.lit(batch_id).cast("long"))
             self._write(merged.withColumn("day_name", _day()).join(F.broadcast(idle), "day_name").select(*_SALE_COLUMNS, "since", "side"))
             self.index.add(placed.join(homes, ["sale_id", "day_name"], "left_anti"), batch_id)
-            self.days.add(idle.coalesce(1), batch_id)
+            self.days.add(idle, batch_id)
         finally:
             updates.unpersist()
             touched.unpersist()

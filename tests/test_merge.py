@@ -62,6 +62,15 @@ def test_stop_before_the_switch_leaves_the_old_table(spark, records, monkeypatch
     assert sorted(map(str, table.read(spark).collect())) == current(spark, records)
 
 
+def test_the_list_of_days_is_not_made_in_one_task(spark, records, monkeypatch):
+    plans, add = [], BatchLog.add
+    monkeypatch.setattr(BatchLog, "add", lambda log, rows, number: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or add(log, rows, number))
+    table = CurrentSales(tempfile.mkdtemp(prefix="merge-"))
+    table.prepare(spark)
+    table(spark.createDataFrame(records, SCHEMA), 0)
+    assert len(plans) == 2 and not any("Coalesce 1" in plan for plan in plans)
+
+
 def test_untouched_days_stay_unwritten(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     table = CurrentSales(root)
