@@ -27,3 +27,16 @@ def test_sales_of_a_large_customer_are_dealt_out(spark, monkeypatch):
     found = customers.frequent_customer_sales(spark.createDataFrame(rows, SALES))
     assert sorted(map(tuple, found.collect())) == sorted(row for row in rows if row[1] in ("walk-in", "b"))
     assert re.search(r"share#\d+L?", plan(found))
+
+
+def test_sales_are_not_sorted_to_find_those_of_customers(spark):
+    rows = [(f"s{i}", f"c{i % 5}", "a") for i in range(12)]
+    # No table counts as small, as with very many customers.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = customers.frequent_customer_sales(spark.createDataFrame(rows, SALES))
+        assert re.search(r"ShuffledHashJoin \[customer_id#\d+, share#\d+L?\]", plan(found)) and found.count() == 6
+    finally:
+        spark.conf.set(threshold, before)
