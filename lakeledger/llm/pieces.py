@@ -31,10 +31,13 @@ from pyspark.sql import types as T
 _WORD = re.compile(r" *[^ ]+| +")
 _NONE = -1
 #: Remembered answers on two pieces side by side; beyond that, the memory starts anew.
-_REMEMBERED = 200_000
+_REMEMBERED = 500_000
 #: A word shares its forward pass with the next one up to so many characters.
 _SHARED = 200
+#: So many words keep their pieces for later texts; beyond that, the older half of them goes.
+_KEPT_WORDS = 400_000
 _BESIDE: dict[str, dict[int, bool]] = defaultdict(dict)
+_WORDS: dict[tuple[str, bool], dict[str, bytes]] = defaultdict(dict)
 _TRIES: dict[str, dict] = {}
 
 
@@ -108,26 +111,30 @@ class PieceModel:
             _TRIES[self.name] = root
         return root
 
-    def encode_words(self, words: Iterable[str]) -> Iterator[array]:
+    def encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The piece ids of each word, in the given order; sorted words are the fastest.
 
         Characters that no piece has become their UTF-8 bytes.
         """
         root, merges, known, size = self._trie(), self.merges, _BESIDE[self.name], len(self.spelled)
         # For each prefix length: the last piece, where it starts, the sum of scores, and the pieces that may go on.
-        last, start, total, open_, before = array("i", [_NONE]), array("q", [0]), array("d", [0.0]), [[]], ""
+        last, start, total, open_, before = array("i", [_NONE]), array("q", [0]), array("d", [0.0]), [[(root, 0)]], ""
         for word in words:
-            same = len(os.path.commonprefix((word[:_SHARED], before[:_SHARED])))
+            same = 0
+            for character, other in zip(word, before):
+                if character != other:
+                    break
+                same += 1
             del last[same + 1 :], start[same + 1 :], total[same + 1 :], open_[same + 1 :]
             going = open_[same]
-            for end in range(same + 1, len(word) + 1):
-                character, piece, source, best, longer = word[end - 1], _NONE, end - 1, -1e30, []
-                for node, at in (*going, (root, end - 1)):
+            for end, character in enumerate(word[same:], same + 1):
+                piece, source, best, longer = _NONE, end - 1, -1e30, []
+                for node, at in going:
                     node = node.get(character)
                     if node is None:
                         continue
                     longer.append((node, at))
-                    if "" not in node or merges and piece != _NONE:
+                    if merges and piece != _NONE or "" not in node:
                         continue
                     found, score = node[""]
                     if merges:
@@ -137,39 +144,50 @@ class PieceModel:
                             piece, source, best = found, at, 0.0
                     elif total[at] + score > best:
                         piece, source, best = found, at, total[at] + score
+                longer.append((root, end))
                 last.append(piece)
                 start.append(source)
                 total.append(best if piece != _NONE else total[end - 1] - 100.0)
                 if end <= _SHARED:
                     open_.append(longer)
                 going = longer
-            before, ids, end = word, array("i"), len(word)
+            before, ids, end = word[:_SHARED], [], len(word)
             while end:
-                if last[end] == _NONE:
+                piece = last[end]
+                if piece == _NONE:
                     ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
                 else:
-                    ids.append(last[end])
+                    ids.append(piece)
                 end = start[end]
             ids.reverse()
             yield ids
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The piece ids of each text in turn; null counts as empty, which has none."""
+        """The piece ids of each text in turn; null counts as empty, which has none.
+
+        Words that earlier texts had are not worked out again.
+        """
         number: dict[str, int] = defaultdict(count().__next__)
         texts_as_words = [np.fromiter(map(number.__getitem__, _WORD.findall(" " + t if t else "")), np.int32) for t in texts]
-        words = sorted(number)
-        pieces, length = array("i"), np.empty(len(words), np.int64)
-        for i, ids in enumerate(self.encode_words(words)):
-            pieces.extend(ids)
-            length[i] = len(ids)
-        place = np.empty(len(words), np.int64)
-        place[np.fromiter(map(number.__getitem__, words), np.int64, len(words))] = np.arange(len(words))
-        flat = np.array(pieces, np.int32)
+        kept = _WORDS[self.name, self.merges]
+        words = sorted(word for word in number if word not in kept)
+        new = {word: array("i", ids).tobytes() for word, ids in zip(words, self.encode_words(words))}
+        found = [kept.get(word) or new[word] for word in number]
+        self._keep(new)
+        flat = np.frombuffer(b"".join(found), np.int32)
+        length = np.fromiter(map(len, found), np.int64, len(found)) // flat.itemsize
         first = np.cumsum(length) - length
         for text in texts_as_words:
-            at = place[text]
-            many = length[at]
-            yield flat[np.repeat(first[at] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+            many = length[text]
+            yield flat[np.repeat(first[text] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+
+    def _keep(self, new: dict[str, bytes]) -> None:
+        """Remember the pieces of new words, but for very long ones."""
+        kept = _WORDS[self.name, self.merges]
+        kept.update((word, ids) for word, ids in new.items() if len(word) <= _SHARED)
+        if len(kept) > _KEPT_WORDS:
+            for word in list(islice(kept, len(kept) - _KEPT_WORDS // 2)):
+                del kept[word]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that :meth:`encode` gave these ids for."""

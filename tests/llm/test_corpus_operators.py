@@ -188,6 +188,17 @@ def test_pieces_are_those_of_the_sentencepiece_library(spark, sf0001):
     assert all(ids.tolist() == library.encode(text) for text, ids in zip(texts, model.encode(texts)))
 
 
+def test_words_met_before_keep_their_pieces(monkeypatch):
+    model, work, words = pieces.PieceModel.load(), pieces.PieceModel.encode_words, []
+    texts = ["a made up text, made up twice", None, "another text"]
+    first = [ids.tolist() for ids in model.encode(texts)]
+    monkeypatch.setattr(pieces.PieceModel, "encode_words", lambda self, new: work(self, words.extend(new) or new))
+    assert [ids.tolist() for ids in model.encode(texts)] == first and not words
+    monkeypatch.setattr(pieces, "_KEPT_WORDS", 4)
+    assert [ids.tolist() for ids in model.encode([*texts, "one more"])] == [*first, *[ids.tolist() for ids in model.encode(["one more"])]]
+    assert len(pieces._WORDS[model.name, True]) <= 4
+
+
 def test_unigram_pieces_have_the_best_sum():
     scores = {p: (i, s) for i, (p, s) in enumerate({" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -2.2, " a": -2.9, "bab": -4.9}.items())}
     spelled = [p.encode() for p in scores]
